@@ -31,12 +31,15 @@ def _earlier_days():
             .rowsBetween(Window.unboundedPreceding, -1))
 
 
-def moving_avg_close(history: DataFrame) -> DataFrame:
+def moving_avg_close(history: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Cumulative mean close per symbol, from its first bar through each bar.
 
     It never resets, skips null closes (a null close repeats the previous
     mean) and is null until the first close.  Columns: timestamp,
     stock_symbol, close, moving_avg_close.
+
+    ``base`` (stock_symbol, base_sum, base_n) holds the sum and count of
+    closes that precede ``history``, for recomputing only a recent span.
     """
     h = with_date(history).select("stock_symbol", "date", "timestamp", "close")
     day = _day_running()
@@ -50,6 +53,11 @@ def moving_avg_close(history: DataFrame) -> DataFrame:
         F.coalesce(F.sum("s").over(_earlier_days()), F.lit(0.0)).alias("prior_sum"),
         F.coalesce(F.sum("n").over(_earlier_days()), F.lit(0)).alias("prior_n"),
     )
+    if base is not None:
+        offsets = (offsets.join(base, "stock_symbol", "left")
+                   .withColumns({"prior_sum": F.col("prior_sum") + F.coalesce("base_sum", F.lit(0.0)),
+                                 "prior_n": F.col("prior_n") + F.coalesce("base_n", F.lit(0))})
+                   .drop("base_sum", "base_n"))
     n = F.col("prior_n") + F.col("day_n")
     mean = F.when(n > 0, (F.col("prior_sum") + F.col("day_sum")) / n)
     return (in_day.join(offsets, SYMBOL_DAY)
@@ -195,3 +203,42 @@ def max_drawdown(history: DataFrame) -> DataFrame:
                      .groupBy("stock_symbol").agg(F.min("at").alias("peak_timestamp")))
     return (trough.join(first_at_peak, "stock_symbol")
             .select("stock_symbol", "max_drawdown", "peak_timestamp", "trough_timestamp"))
+
+
+def activity_sessions(history: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Split each symbol's bars into sessions wherever more than ``gap_minutes`` pass.
+
+    Sessions are first cut inside each (symbol, date).  One summary row per
+    day then tells whether the day's first session continues the previous
+    day's last one; a running ``last`` over those rows names, for every day,
+    the session its first bar belongs to, even when a session spans several
+    days.  Bars are finally grouped by that session key.
+    """
+    gap = gap_minutes * 60
+    h = with_date(history)
+    day = Window.partitionBy(*SYMBOL_DAY).orderBy("timestamp")
+    prev = F.lag("timestamp").over(day)
+    h = h.withColumn("_gap", F.unix_seconds("timestamp") - F.unix_seconds(prev))
+    h = h.withColumn("local", F.sum(F.when(F.col("_gap") > gap, 1).otherwise(0)).over(
+        day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    days = h.groupBy(*SYMBOL_DAY).agg(
+        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
+        F.max("local").alias("last_local"))
+    by_day = Window.partitionBy("stock_symbol").orderBy("date")
+    days = days.withColumn(
+        "cont", F.coalesce(F.unix_seconds("first_ts") - F.unix_seconds(F.lag("last_ts").over(by_day)) <= gap,
+                           F.lit(False)))
+    own_last = F.struct(F.col("date").alias("d"), F.col("last_local").alias("i"))
+    days = days.withColumn("last_key", F.last(
+        F.when((F.col("last_local") > 0) | ~F.col("cont"), own_last), ignorenulls=True).over(
+        by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    days = days.withColumn("first_key", F.when(
+        F.col("cont"), F.lag("last_key").over(by_day)).otherwise(
+        F.struct(F.col("date").alias("d"), F.lit(0).alias("i"))))
+    keyed = h.join(days.select(*SYMBOL_DAY, "first_key"), SYMBOL_DAY).withColumn(
+        "session", F.when(F.col("local") == 0, F.col("first_key")).otherwise(
+            F.struct(F.col("date").alias("d"), F.col("local").alias("i"))))
+    out = keyed.groupBy("stock_symbol", "session").agg(
+        F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("bars"), F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume"))
+    return out.select("stock_symbol", "session_start", "session_end", "bars", "volume")
