@@ -17,9 +17,7 @@ def parse_minute(text: Column | str) -> Column:
     null.  The value is the wall-clock time read in the session zone (UTC).
     """
     col = F.col(text) if isinstance(text, str) else text
-    spaced = F.regexp_replace(col, "T", " ")
-    parsed = F.coalesce(
-        F.try_to_timestamp(spaced, F.lit("yyyy-MM-dd HH:mm:ss")),
-        F.try_to_timestamp(spaced, F.lit("yyyy-MM-dd HH:mm")),
-    )
-    return F.when(col.rlike(VALID_TIME_TEXT), parsed)
+    # Past the layout check, Spark's own string-to-timestamp cast accepts
+    # exactly these forms and rejects impossible dates and times; it is much
+    # faster than a pattern-based parser.
+    return F.when(col.rlike(VALID_TIME_TEXT), col.try_cast("timestamp"))
