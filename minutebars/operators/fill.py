@@ -19,17 +19,19 @@ def fill_forward_minutes(history: DataFrame) -> DataFrame:
     h = with_date(history)
     mod = minute_of_day()
     regular = (mod >= REGULAR_OPEN_MINUTE) & (mod < REGULAR_CLOSE_MINUTE)
-    days = h.where(regular).select("stock_symbol", "date").distinct()
+    # One aggregate gives both the days that need a grid and the last close
+    # before the session, so the history is read once for both.
+    days = (h.groupBy("stock_symbol", "date").agg(
+        F.max(regular).alias("has_regular"),
+        F.max_by("close", F.when((mod < REGULAR_OPEN_MINUTE) & F.col("close").isNotNull(),
+                                 F.col("timestamp"))).alias("pre_close"))
+        .where("has_regular"))
     start = F.col("date").cast("timestamp") + F.expr(f"INTERVAL {REGULAR_OPEN_MINUTE} MINUTES")
     end = F.col("date").cast("timestamp") + F.expr(f"INTERVAL {REGULAR_CLOSE_MINUTE - 1} MINUTES")
-    grid = days.select("stock_symbol", "date",
+    grid = days.select("stock_symbol", "date", "pre_close",
                        F.explode(F.sequence(start, end, F.expr("INTERVAL 1 MINUTE"))).alias("timestamp"))
-    before = (h.where(mod < REGULAR_OPEN_MINUTE)
-              .groupBy("stock_symbol", "date")
-              .agg(F.max_by("close", F.when(F.col("close").isNotNull(), F.col("timestamp"))).alias("pre_close")))
     bars = h.select("stock_symbol", "date", "timestamp", "close", "volume", F.lit(True).alias("has_bar"))
-    joined = (grid.join(bars, ["stock_symbol", "date", "timestamp"], "left")
-              .join(before, ["stock_symbol", "date"], "left"))
+    joined = grid.join(bars, ["stock_symbol", "date", "timestamp"], "left")
     w = (Window.partitionBy("stock_symbol", "date").orderBy("timestamp")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carried = F.coalesce(F.last("close", ignorenulls=True).over(w), F.col("pre_close"))

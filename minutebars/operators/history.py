@@ -62,7 +62,12 @@ def merge_clean(clean: DataFrame) -> DataFrame:
     repeated downloads before the shuffle, and the grouping key is the minute,
     so a symbol holding a large share of rows is spread over many tasks.
     """
-    valid = clean.where(F.col("timestamp").isNotNull())
+    # After the filter the minute is never null; the coalesce tells the
+    # optimizer so, which keeps it from adding null checks to only some
+    # branches of a plan that reads the history twice (that would stop Spark
+    # from reusing the merge's shuffle).
+    minute = F.coalesce(F.col("timestamp"), F.lit(0).cast("timestamp")).alias("timestamp")
+    valid = clean.where(F.col("timestamp").isNotNull()).withColumn("timestamp", minute)
     won = valid.groupBy("stock_symbol", "timestamp").agg(F.max(winner_key()).alias("w"))
     return won.select(
         "stock_symbol", "timestamp",
