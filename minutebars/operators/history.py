@@ -28,6 +28,16 @@ def winner_key() -> Column:
     return F.struct("fetched_at", "volume", "close", "open", "high", "low")
 
 
+def union_bars(*frames: DataFrame) -> DataFrame:
+    """UNION ALL of bar tables by column name; repeats stay (the merge removes them)."""
+    if not frames:
+        raise ValueError("no bar tables given")
+    out = frames[0].select(*BAR_COLUMNS)
+    for f in frames[1:]:
+        out = out.unionByName(f.select(*BAR_COLUMNS))
+    return out
+
+
 def clean_bars(raw: DataFrame) -> DataFrame:
     """Symbol with outer spaces removed and the time text parsed.
 

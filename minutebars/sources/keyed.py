@@ -91,6 +91,10 @@ class KeyedTable:
         df = self.spark.read.schema(self.stored_schema).parquet(self.path)
         return df.select(*self.schema.fieldNames())
 
+    def lookup(self, probes: DataFrame) -> DataFrame:
+        """Probes joined with the current items by exact key (see :func:`lookup`)."""
+        return lookup(probes, self.read(), self.keys)
+
     def upsert(self, updates: DataFrame) -> KeyedTable:
         """Apply updates: per key, the greatest ``order`` of stored and new rows wins."""
         self.ensure()
@@ -112,6 +116,19 @@ class KeyedTable:
         return self
 
 
+def lookup(probes: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each probe with the item stored under its exact key, and ``found``.
+
+    A miss is not an error: the item's columns are null and ``found`` false.
+    The table is unique by ``keys``, so every probe yields exactly one row.
+    """
+    item = [c for c in table.columns if c not in keys]
+    marked = table.withColumn("_found", F.lit(True))
+    return (probes.join(marked, list(keys), "left")
+            .withColumn("found", F.coalesce("_found", F.lit(False))).drop("_found")
+            .select(*probes.columns, *item, "found"))
+
+
 def remove_local_tree(path: str) -> None:
     """Remove a local folder this process created (never a path it was given)."""
     if os.path.isdir(path):

@@ -148,3 +148,9 @@ def test_valid_time_text_rule_matches_python(spark):
                 except ValueError:
                     pass
         assert value == want, text
+
+
+def test_strict_flatten_fails_on_bad_entry(replies):
+    with pytest.raises(Exception, match="invalid entry"):
+        feed.flatten_payloads(replies, strict=True).collect()
+    assert feed.flatten_payloads(replies.where("reply_id = 2"), strict=True).count() == 1

@@ -115,3 +115,19 @@ def test_keyed_table_is_idempotent_and_order_free(spark, odd):
     before = a.read().count()
     a.ensure()
     assert a.read().count() == before
+
+
+def test_keyed_lookup_marks_misses(spark):
+    table = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    probes = spark.createDataFrame([(1, "a"), (2, "z"), (3, None)], "id int, k string")
+    from minutebars.sources.keyed import lookup
+
+    got = sorted(tuple(r) for r in lookup(probes, table, ["k"]).collect())
+    assert got == [(1, "a", 1, True), (2, "z", None, False), (3, None, None, False)]
+
+
+def test_union_bars_keeps_repeats(spark, odd):
+    from minutebars.operators.history import union_bars
+
+    raw = spark.read.parquet(f"{odd}/minute_bars.parquet")
+    assert union_bars(raw, raw.select(*reversed(raw.columns))).count() == 2 * raw.count()
