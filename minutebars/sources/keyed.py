@@ -11,8 +11,6 @@ in any order gives the same table.
 
 from __future__ import annotations
 
-import os
-import shutil
 import uuid
 from collections.abc import Sequence
 
@@ -127,9 +125,3 @@ def lookup(probes: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFram
     return (probes.join(marked, list(keys), "left")
             .withColumn("found", F.coalesce("_found", F.lit(False))).drop("_found")
             .select(*probes.columns, *item, "found"))
-
-
-def remove_local_tree(path: str) -> None:
-    """Remove a local folder this process created (never a path it was given)."""
-    if os.path.isdir(path):
-        shutil.rmtree(path)
