@@ -131,3 +131,37 @@ def test_union_bars_keeps_repeats(spark, odd):
 
     raw = spark.read.parquet(f"{odd}/minute_bars.parquet")
     assert union_bars(raw, raw.select(*reversed(raw.columns))).count() == 2 * raw.count()
+
+
+def test_split_result_is_sorted_part_files(spark, odd):
+    out = os.path.join(scratch(), "published")
+    run_bar_analytics(spark, [f"{odd}/minute_bars.parquet"], out, split_results=["moving_avg_close"])
+    from minutebars.plans.common import history
+
+    want = compute_results(history(spark, odd))["moving_avg_close"].toPandas()
+    back = io.read_result(spark, out, "moving_avg_close").toPandas()
+    assert_same(back, want)
+
+
+def test_reply_without_series_keeps_stored_bars(spark):
+    import json
+
+    from minutebars.plans.feed import FEED_BARS, ingest_replies
+
+    entry = {"1. open": "1.0", "2. high": "2.0", "3. low": "0.5", "4. close": "1.5", "5. volume": "10"}
+    schema = ("reply_id long, stock_symbol string, requested_at timestamp, outputsize string, "
+              "http_status int, payload string")
+    first = spark.createDataFrame([
+        (1, "AAA", T(2024, 3, 5, 10), "compact", 200, json.dumps({"Time Series (1min)": {"2024-03-05 09:31:00": entry}})),
+        (2, "BBB", T(2024, 3, 5, 10), "compact", 200, json.dumps({"Time Series (1min)": {"2024-03-05 09:31:00": entry}})),
+    ], schema)
+    # Made-up quota note standing in for a failed request.
+    second = spark.createDataFrame([
+        (3, "AAA", T(2024, 3, 6, 10), "compact", 200, json.dumps({"Note": "quota used up"})),
+        (4, "BBB", T(2024, 3, 6, 10), "compact", 200, json.dumps({"Time Series (1min)": {"2024-03-06 09:31:00": entry}})),
+    ], schema)
+    root = scratch()
+    ingest_replies(spark, first, f"{root}/bars", f"{root}/q1")
+    ingest_replies(spark, second, f"{root}/bars", f"{root}/q2")
+    got = sorted((r["stock_symbol"], r["reply_id"]) for r in read_by_symbol(spark, f"{root}/bars", FEED_BARS).collect())
+    assert got == [("AAA", 1), ("BBB", 4)]
