@@ -162,3 +162,31 @@ def minute_gaps(history: DataFrame) -> DataFrame:
     spanned = (F.unix_seconds("last_minute") - F.unix_seconds("first_minute")) / 60 + 1
     return out.select("stock_symbol", "date", "first_minute", "last_minute", "bars",
                       (spanned - F.col("bars")).cast("bigint").alias("missing"), "longest_gap")
+
+
+def intraday_volume_curve(history: DataFrame) -> DataFrame:
+    """Average share of a day's regular-session volume traded by each minute.
+
+    For each symbol and regular-session minute m (09:30 = 570 .. 15:59 = 959):
+    over the symbol's days with regular-session volume above 0, the mean of
+    (volume of that day's bars at or before m) / (the day's regular volume).
+    The mean of cumulative shares equals the cumulative sum of each minute's
+    mean share, so no per-day minute grid is built: one grouped sum per
+    (symbol, minute) and a running sum over at most 390 rows per symbol.
+    """
+    mod = minute_of_day()
+    regular = with_date(history).withColumn("m", mod).where(
+        (F.col("m") >= REGULAR_OPEN_MINUTE) & (F.col("m") < REGULAR_CLOSE_MINUTE))
+    day_total = regular.groupBy("stock_symbol", "date").agg(F.sum("volume").alias("day_volume"))
+    active = day_total.where(F.col("day_volume") > 0)
+    days = active.groupBy("stock_symbol").agg(F.count(F.lit(1)).alias("days"))
+    shares = (regular.join(active, ["stock_symbol", "date"])
+              .groupBy("stock_symbol", "m")
+              .agg(F.sum(F.coalesce("volume", F.lit(0)) / F.col("day_volume")).alias("share_sum")))
+    grid = days.select("stock_symbol", "days", F.explode(
+        F.sequence(F.lit(REGULAR_OPEN_MINUTE), F.lit(REGULAR_CLOSE_MINUTE - 1))).alias("m"))
+    curve = grid.join(shares, ["stock_symbol", "m"], "left")
+    w = Window.partitionBy("stock_symbol").orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return curve.select(
+        "stock_symbol", F.col("m").cast("int").alias("minute_of_day"), "days",
+        (F.coalesce(F.sum("share_sum").over(w), F.lit(0.0)) / F.col("days")).alias("cum_volume_share"))

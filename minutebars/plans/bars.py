@@ -175,3 +175,8 @@ def bars_by_symbol_write(spark, data_dir):
     # The rewrite reads the store it replaces, so cut the lineage first.
     write_by_symbol(stored.where(F.col("stock_symbol").isin(top)).checkpoint(), path)
     return read_by_symbol(spark, path, HISTORY)
+
+
+def intraday_volume_curve(spark, data_dir):
+    """Average cumulative share of regular-session volume by minute of day, per symbol."""
+    return rollups.intraday_volume_curve(history(spark, data_dir))

@@ -115,3 +115,27 @@ def test_symbol_text_variants(spark, odd):
     for r in got.itertuples():
         guess = r.raw_symbol.strip().upper()
         assert r.listed_match == (guess if guess in listed else None)
+
+
+def test_intraday_volume_curve_matches_daily_curves(hist_pdf):
+    from minutebars.operators.rollups import intraday_volume_curve
+
+    h, pdf = hist_pdf
+    got = intraday_volume_curve(h).toPandas().set_index(["stock_symbol", "minute_of_day"])
+    pdf = pdf.assign(date=pdf.timestamp.dt.date, m=pdf.timestamp.dt.hour * 60 + pdf.timestamp.dt.minute)
+    reg = pdf[(pdf.m >= 570) & (pdf.m < 960)]
+    for sym, g in reg.groupby("stock_symbol"):
+        curves = []
+        for _, d in g.groupby("date"):
+            total = d.volume.sum()
+            if not total > 0:
+                continue
+            per_minute = d.groupby("m").volume.sum().reindex(range(570, 960), fill_value=0).fillna(0)
+            curves.append(per_minute.cumsum() / total)
+        if not curves:
+            assert sym not in got.index.get_level_values(0)
+            continue
+        want = pd.concat(curves, axis=1).mean(axis=1)
+        mine = got.loc[sym]["cum_volume_share"]
+        assert np.allclose(mine.loc[570:959].to_numpy(), want.to_numpy(), rtol=1e-9, atol=1e-12)
+        assert (got.loc[sym]["days"] == len(curves)).all()
