@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from minutebars.session import checkpoint_root
+
 
 def with_position(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
     """Add ``position`` (1-based) in ascending order of ``keys``, nulls first.
@@ -14,6 +16,7 @@ def with_position(df: DataFrame, keys: list[str], partitions: int | None = None)
     partition) offsets the numbers.  The partitioned frame is checkpointed so
     that counting and numbering see the same partitions.
     """
+    checkpoint_root(df.sparkSession)
     order = [F.col(k).asc_nulls_first() for k in keys]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parted = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
