@@ -18,10 +18,12 @@ from the checkpoint leaves the same tables.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from minutebars.functions import parse_minute, strip_spaces
 from minutebars.operators import rollups, running
@@ -114,10 +116,7 @@ class BarStream:
         if "moving_avg_close" in self.views:
             self._refresh_moving_avg(dates)
         if "activity_sessions" in self.views:
-            symbols = updates.select("stock_symbol").distinct()
-            whole = self.history.read().join(symbols, "stock_symbol", "left_semi")
-            sessions = running.activity_sessions(whole, self.session_gap_minutes)
-            self._replace(sessions, "activity_sessions", "stock_symbol")
+            self._refresh_sessions(updates)
 
     def _refresh_moving_avg(self, dates: list) -> None:
         """Recompute cumulative means from the earliest touched date onward.
@@ -140,6 +139,47 @@ class BarStream:
         result = running.moving_avg_close(recent, base).withColumn("date", F.to_date("timestamp"))
         self._replace(result, "moving_avg_close", "date")
 
+    def _refresh_sessions(self, updates: DataFrame) -> None:
+        """Recompute sessions only where the new bars can change them.
+
+        Per touched symbol the range to recompute runs from its earliest to its
+        latest new minute, widened to every stored session that starts or ends
+        within one gap of it.  Bars outside that range were more than a gap away
+        from it before and still are, so their sessions stay as stored.  The
+        new sessions replace the overlapping ones, and each touched symbol's
+        partition is rewritten from a staging copy.
+        """
+        gap = F.expr(f"INTERVAL {self.session_gap_minutes} MINUTES")
+        path = self.view_path("activity_sessions")
+        touched = updates.groupBy("stock_symbol").agg(F.min("timestamp").alias("lo"),
+                                                      F.max("timestamp").alias("hi"))
+        schema = VIEW_SCHEMAS["activity_sessions"]
+        if _exists(self.spark, path):
+            stored = self.spark.read.schema(schema).parquet(path).join(touched.select("stock_symbol"),
+                                                                       "stock_symbol", "left_semi")
+        else:
+            stored = self.spark.createDataFrame([], schema)
+        near = (stored.join(touched, "stock_symbol")
+                .where((F.col("session_end") >= F.col("lo") - gap) & (F.col("session_start") <= F.col("hi") + gap))
+                .groupBy("stock_symbol").agg(F.min("session_start").alias("s0"), F.max("session_end").alias("e0")))
+        ranges = (touched.join(near, "stock_symbol", "left")
+                  .select("stock_symbol", F.least("lo", "s0").alias("r_lo"), F.greatest("hi", "e0").alias("r_hi"))
+                  .cache())
+        bounds = ranges.agg(F.min("r_lo"), F.max("r_hi")).first()
+        stored_hist = self.spark.read.schema(self.history.stored_schema).parquet(self.history.path)
+        bars = (stored_hist.where(F.col("date").between(F.to_date(F.lit(bounds[0])), F.to_date(F.lit(bounds[1]))))
+                .join(ranges, "stock_symbol")
+                .where(F.col("timestamp").between(F.col("r_lo"), F.col("r_hi")))
+                .select(*HISTORY.fieldNames()))
+        fresh = running.activity_sessions(bars, self.session_gap_minutes)
+        kept = (stored.join(ranges, "stock_symbol")
+                .where((F.col("session_end") < F.col("r_lo")) | (F.col("session_start") > F.col("r_hi")))
+                .select(*schema.fieldNames()))
+        staging = f"{self.state_dir}/_staging/sessions-{uuid.uuid4().hex}"
+        fresh.select(*schema.fieldNames()).unionByName(kept).write.mode("overwrite").parquet(staging)
+        self._replace(self.spark.read.schema(schema).parquet(staging), "activity_sessions", "stock_symbol")
+        ranges.unpersist()
+
     def _late_bars(self, batch: DataFrame, batch_id: int) -> None:
         """Per download in this batch: rows on time or behind the watermark.
 
@@ -202,6 +242,11 @@ VIEW_SCHEMAS = {
     "hourly_max": HOURLY_MAX,
     "daily_volume": DAILY_VOLUME,
     "moving_avg_close": "timestamp timestamp, stock_symbol string, close double, moving_avg_close double, date date",
-    "activity_sessions": ("stock_symbol string, session_start timestamp, session_end timestamp, "
-                          "bars bigint, volume bigint"),
+    "activity_sessions": T.StructType([
+        T.StructField("stock_symbol", T.StringType()),
+        T.StructField("session_start", T.TimestampType()),
+        T.StructField("session_end", T.TimestampType()),
+        T.StructField("bars", T.LongType()),
+        T.StructField("volume", T.LongType()),
+    ]),
 }
