@@ -47,9 +47,10 @@ def login_lookup(attempts: DataFrame, puts: DataFrame) -> DataFrame:
     """Each attempt with the item its exact username held at that moment.
 
     An as-of join done as a windowed scan: puts and attempts of a name are
-    interleaved by time inside (name, day) partitions, a put at the same
-    instant counting as before the attempt; the best put of earlier days
-    comes from one summary row per (name, day).
+    interleaved by time inside (name, hour) partitions, a put at the same
+    instant counting as before the attempt; the best put of earlier hours
+    comes from one summary row per (name, hour), so a name that is tried
+    very often is still spread over many tasks.
     """
     put_item = F.struct("put_at", "password_hash", "salt")
     p = puts.select("username", F.col("put_at").alias("t"), F.lit(0).alias("kind"),
@@ -57,7 +58,7 @@ def login_lookup(attempts: DataFrame, puts: DataFrame) -> DataFrame:
     a = attempts.where(F.col("username").isNotNull()).select(
         "username", F.col("attempted_at").alias("t"), F.lit(1).alias("kind"),
         F.lit(None).cast(p.schema["put"].dataType).alias("put"), "attempt_id")
-    events = p.unionByName(a).withColumn("day", F.to_date("t"))
+    events = p.unionByName(a).withColumn("day", F.date_trunc("hour", "t"))
     in_day = events.withColumn("day_best", F.max("put").over(
         Window.partitionBy("username", "day").orderBy("t", "kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
