@@ -26,7 +26,7 @@ def bar_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the history table if absent, upsert every stored download, read it back."""
     raw = table(spark, data_dir, "minute_bars")
     store = history_table(spark, work_dir(spark, "history")).ensure()
-    store.upsert(hist.merge_history(raw))
+    store.upsert(hist.merge_history(raw), unique=True)
     return store.read()
 
 

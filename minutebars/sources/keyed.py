@@ -93,10 +93,29 @@ class KeyedTable:
         """Probes joined with the current items by exact key (see :func:`lookup`)."""
         return lookup(probes, self.read(), self.keys)
 
-    def upsert(self, updates: DataFrame) -> KeyedTable:
-        """Apply updates: per key, the greatest ``order`` of stored and new rows wins."""
+    def _is_empty(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            name = files.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return False
+        return True
+
+    def upsert(self, updates: DataFrame, unique: bool = False) -> KeyedTable:
+        """Apply updates: per key, the greatest ``order`` of stored and new rows wins.
+
+        ``unique=True`` declares the updates to hold one row per key already;
+        loading such updates into an empty table is then a plain write.
+        """
         self.ensure()
         new = self._conform(updates)
+        if self._is_empty():
+            keys = self.keys + ([self.partition_by] if self.partition_by and self.partition_by not in self.keys else [])
+            self._writer(new if unique else latest_per_key(new, keys, self.order)).parquet(self.path)
+            return self
         stored = self.spark.read.schema(self.stored_schema).parquet(self.path)
         if self.partition_by:
             touched = new.select(self.partition_by).distinct()

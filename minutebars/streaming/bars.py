@@ -72,7 +72,7 @@ class BarStream:
             if batch.isEmpty():
                 return
             updates = merge_history(batch).persist()
-            self.history.ensure().upsert(updates)
+            self.history.ensure().upsert(updates, unique=True)
             dates = sorted(r["date"] for r in updates.select(F.to_date("timestamp").alias("date"))
                            .distinct().collect())
             if "late_bars" in self.views:
