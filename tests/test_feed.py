@@ -46,6 +46,9 @@ def replies(spark):
          '{"Time Series (1min)": {"2024-03-05 09:31:00": %s, "2024-03-05 09:31:00": %s}}'
          % (json.dumps(ENTRY), json.dumps({**ENTRY, "4. close": "7.0"}))),
         (10, "EEE", T(2024, 3, 5, 10), "compact", 200, '{"Time Series (1min)": "none"}'),
+        (11, "EEE", T(2024, 3, 5, 10), "compact", 200, body({"2024-03-05 09:31:00": ENTRY}) + " trailing"),
+        (12, "EEE", T(2024, 3, 5, 10), "compact", 200, body({}) + body({})),
+        (13, "EEE", T(2024, 3, 5, 10), "compact", 200, "  " + body({}) + "\n"),
     ]
     return feed.parse_replies(spark.createDataFrame(rows, SCHEMA)).cache()
 
@@ -57,6 +60,7 @@ def test_statuses(replies):
         1: ("ok", 7, 5), 2: ("ok", 1, 0), 3: ("no_body", None, None), 4: ("not_json", None, None),
         5: ("not_json", None, None), 6: ("no_series", None, None), 7: ("empty_series", 0, 0),
         8: ("no_series", None, None), 9: ("ok", 1, 0), 10: ("no_series", None, None),
+        11: ("not_json", None, None), 12: ("not_json", None, None), 13: ("empty_series", 0, 0),
     }
 
 
