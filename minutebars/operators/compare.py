@@ -11,7 +11,7 @@ from minutebars.schemas import CHART_PAIRS
 def most_active_symbols(history: DataFrame, n: int = 2) -> list[str]:
     """The ``n`` symbols with the most history bars; ties to the smaller text.
 
-    Only ``n`` names reach the driver; they become literals, so later filters
+    Only ``n`` names reach the Spark driver; they become literals, so later filters
     on them reach the scans.
     """
     counts = history.groupBy("stock_symbol").count()
