@@ -139,3 +139,30 @@ def test_intraday_volume_curve_matches_daily_curves(hist_pdf):
         mine = got.loc[sym]["cum_volume_share"]
         assert np.allclose(mine.loc[570:959].to_numpy(), want.to_numpy(), rtol=1e-9, atol=1e-12)
         assert (got.loc[sym]["days"] == len(curves)).all()
+
+
+def test_quarantine_splits_every_row_once(spark, odd):
+    raw = table(spark, odd, "minute_bars")
+    good, rejected = quality.split_bars(raw)
+    assert good.count() + rejected.count() == raw.count()
+    assert good.columns == raw.columns
+    assert good.unionByName(rejected.drop("reason")).exceptAll(raw).count() == 0
+
+
+def test_normalize_is_idempotent(spark, odd):
+    from pyspark.sql import functions as F
+
+    once = hist.normalize_bars(table(spark, odd, "minute_bars"))
+    as_text = once.drop("date", "hour").withColumn(
+        "timestamp", F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss"))
+    twice = hist.normalize_bars(as_text)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_history_as_of_after_every_download_is_the_merge(spark, odd):
+    raw = table(spark, odd, "minute_bars")
+    late = hist.history_as_of(raw, "2100-01-01 00:00:00")
+    full = hist.merge_history(raw)
+    assert late.exceptAll(full).count() == 0 and full.exceptAll(late).count() == 0
+    early = hist.history_as_of(raw, "2024-04-01 00:00:00")
+    assert early.where("fetched_at > timestamp'2024-04-01 00:00:00'").count() == 0
