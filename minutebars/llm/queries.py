@@ -11,6 +11,7 @@ from minutebars.llm.html_text import extract_text, learn_tag_costs
 from minutebars.llm.packing import pack_documents
 from minutebars.llm.rules import COUNTS, apply_rules, fit_forest
 from minutebars.llm.secret_scan import scan_versions
+from minutebars.llm.sentence_pieces import encode_texts
 from minutebars.llm.sharding import assign_shards
 from minutebars.llm.simhash import near_duplicates
 from minutebars.llm.top_scores import top_scores
@@ -46,6 +47,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_scores(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they give its text back."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    coded = encode_texts(docs.select(F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")).alias("doc"), "text"), id_col="doc")
+    same = F.xxhash64("decoded") == F.col("doc.text_hash")
+    return coded.select("doc.doc_id", "n_ids", F.crc32("ids").alias("ids_crc32"), "ids", same.alias("round_trip"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(table(spark, data_dir, "documents"))
