@@ -115,16 +115,17 @@ def blocks(page: str) -> Iterator[Block]:
 class TagCosts:
     """What a tag costs, in words: the share of its uses outside labelled
     articles, times ``scale``.  Tags seen rarely stay near ``prior``, or near
-    nothing if they mostly shape running text."""
+    nothing if they mostly shape running text; links start higher."""
 
     outside: dict[str, float] = field(default_factory=dict)
     uses: dict[str, float] = field(default_factory=dict)
     scale: float = 32.0
-    prior: float = 0.05
+    prior: float = 0.025
     weight: float = 5.0
 
     def cost(self, tag: str) -> float:
-        prior = 0.001 if tag.strip("/") in TEXT_TAGS else self.prior
+        name = tag.strip("/")
+        prior = 0.001 if name in TEXT_TAGS else 4 * self.prior if name == "a" else self.prior
         share = (self.outside.get(tag, 0) + prior * self.weight) / (self.uses.get(tag, 0) + self.weight)
         return self.scale * share
 

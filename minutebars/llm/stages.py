@@ -41,10 +41,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with a mark in place of every secret."""
     keyed = docs.withColumn("row key", row_key())
-    found = scan_versions(keyed, path_col="row key").where(F.size("findings") > 0).select("row key", "findings")
+    found = scan_versions(keyed, path_col="row key").where(F.size("findings") > 0).select("row key", F.col("findings").alias("row findings"))
     marked = keyed.join(found.dropDuplicates(["row key"]).hint("shuffle_hash"), "row key", "left")
-    clean = marked.withColumn("text", F.when(F.col("findings").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("findings"))))
-    changed = F.col("findings").isNotNull()
+    clean = marked.withColumn("text", F.when(F.col("row findings").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("row findings"))))
+    changed = F.col("row findings").isNotNull()
     return clean.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
