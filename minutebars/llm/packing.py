@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import base64
 import json
 import os
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ from minutebars.llm.common import stored
 # Sequence ids: the task in the high bits, a counter within the task below.
 TASK_SHIFT = 33
 MERGED = 1 << 62
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 
 
 class WordIds(dict):
@@ -49,7 +49,6 @@ def byte_level_encoder(tokenizer_file: str):
     the same ids several times faster.  Strings of special tokens inside a text
     are ordinary text.
     """
-    import numpy as np
     import tiktoken
 
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -65,7 +64,7 @@ def byte_level_encoder(tokenizer_file: str):
     coder = tiktoken.Encoding("byte-level", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> bytes:
-        return np.array(coder.encode_ordinary(text), "<u4").tobytes()
+        return array("I", coder.encode_ordinary(text)).tobytes()
 
     first, later = WordIds(encode, ""), WordIds(encode, " ")
 
@@ -157,7 +156,7 @@ def batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 4_000) -> Iter
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, id_col: str = "doc_id", text_col: str = "text",
                    window: int = 2048, end_id: int = 1, open_windows: int = 32, slack: int = 24,
-                   merge_tasks: int = 64) -> DataFrame:
+                   merge_tasks: int = 8) -> DataFrame:
     """Pack every document into sequences of at most ``window`` tokens.
 
     A document is the ids of its whole text, then ``end_id``; a null or empty
