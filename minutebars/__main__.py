@@ -38,9 +38,9 @@ def main(argv: list[str] | None = None) -> None:
                                             fmt=args.format, split_results=args.split).items():
             print(f"{name}\t{path}")
     else:
-        from minutebars.streaming.bars import BarStream
+        from minutebars.streaming.bars import VIEWS, BarStream
 
-        BarStream(spark, args.landing, args.state, args.view).run(args.checkpoint, args.max_files_per_trigger)
+        BarStream(spark, args.landing, args.state, args.view or VIEWS).run(args.checkpoint, args.max_files_per_trigger)
 
 
 if __name__ == "__main__":

@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number written plainly: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 # A whole number: optional sign and digits.
-WHOLE_TEXT = r"^[+-]?\d+$"
+WHOLE_TEXT = r"^[+-]?\d+\z"
 # Leading or trailing Unicode white space (spaces, tabs, no-break spaces, ...).
-OUTER_WHITE_SPACE = r"(?U)^\s+|\s+$"
+OUTER_WHITE_SPACE = r"(?U)^\s+|\s+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layout of a bar time: a date, a space or 'T', then HH:MM or HH:MM:SS.
-VALID_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2})?$"
+VALID_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2})?\z"
 
 
 def parse_minute(text: Column | str) -> Column:

@@ -9,17 +9,17 @@ from minutebars.operators import fill, history as hist, quality, ranking, return
 from minutebars.plans.common import history, table
 from minutebars.schemas import HISTORY
 from minutebars.session import work_dir
-from minutebars.sources.keyed import KeyedTable
+from minutebars.sources.keyed import KeyedTable, bar_part
 
 # The moment history_as_of reconstructs by default.
 AS_OF = "2024-04-01 00:00:00"
 
 
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored bar history: unique by (symbol, minute), partitioned by date."""
+    """The stored bar history: unique by (symbol, minute), in parts by date and symbol bucket."""
     return KeyedTable(spark, path, HISTORY, keys=["stock_symbol", "timestamp"],
                       order=["fetched_at", "volume", "close", "open", "high", "low"],
-                      partition_by="date", derive={"date": F.to_date("timestamp")})
+                      part=bar_part())
 
 
 def bar_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:

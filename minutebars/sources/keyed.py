@@ -1,36 +1,31 @@
-"""A keyed table on Parquet: create if absent, upsert by key, read.
-
-Parquet files are immutable and a Spark job cannot overwrite a path it reads,
-so an upsert merges the stored rows with the updates into a staging folder
-and then replaces the table from there.  A partitioned table replaces only the
-partitions the updates touch (dynamic partition overwrite), so the cost of an
-upsert follows the size of the update, not of the table.  The merge keeps,
-per key, the greatest ``order`` struct, so applying the same updates twice or
-in any order gives the same table.
+"""Tables that readers can use while they are updated, with or without a key.
+
+A table's rows lie in named parts, each a folder of Parquet files, and a small
+numbered list says which folders are current.  An update writes new folders for
+the parts it touches and then the next list; that one step makes it visible.  So
+a stop at any moment leaves the old table, a reader that opened it keeps its
+rows, and the cost of an update follows what it touches.  Replaced folders stay
+on disk for such readers; remove them with your storage's own retention rules.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+PART = "table_part"
+SYMBOL_BUCKETS = 8
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
 
-
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+def bar_part(time: str = "timestamp") -> Column:
+    """The part of a bar: its date and one of a few buckets of its symbol."""
+    bucket = F.pmod(F.xxhash64("stock_symbol"), F.lit(SYMBOL_BUCKETS))
+    return F.concat_ws(".", F.date_format(time, "yyyy-MM-dd"), bucket)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -44,93 +39,107 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return won.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in [*order, *rest]]).select(*df.columns)
 
 
-class KeyedTable:
-    """A Parquet table whose rows are unique by ``keys``."""
+class PartTable:
+    """Rows in parts that are replaced as a whole."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-                 order: Sequence[str], partition_by: str | None = None,
-                 derive: dict[str, Column] | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = schema
-        self.keys = list(keys)
-        self.order = list(order)
-        self.partition_by = partition_by
-        self.derive = derive or {}
+        self.schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
 
-    @property
-    def stored_schema(self) -> T.StructType:
-        fields = list(self.schema.fields)
-        if self.partition_by and self.partition_by not in self.schema.fieldNames():
-            fields.append(T.StructField(self.partition_by, self.derive_type()))
-        return T.StructType(fields)
-
-    def derive_type(self) -> T.DataType:
-        probe = self.spark.createDataFrame([], self.schema).withColumns(self.derive)
-        return probe.schema[self.partition_by].dataType
-
-    def _conform(self, df: DataFrame) -> DataFrame:
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        return df.withColumns(self.derive) if self.derive else df
+    def _at(self, *names: str):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path("/".join([self.path, *names]))
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _last_list(self) -> str | None:
+        folder, fs = self._at("lists")
+        found = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return max((n for n in found if n.isdigit()), default=None)
+
+    def parts(self) -> dict[str, str]:
+        """The current folder of each part."""
+        last = self._last_list()
+        if last is None:
+            return {}
+        path, fs = self._at("lists", last)
+        stream = fs.open(path)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def read(self, names: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all parts, or of those named; parts that do not exist hold none."""
+        parts = self.parts()
+        chosen = [parts[n] for n in sorted(parts if names is None else parts.keys() & set(names))]
+        if not chosen:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{c}" for c in chosen])
+
+    def replace(self, rows: DataFrame, part: Column, touched: Iterable[str] = ()) -> list[str]:
+        """Put ``rows`` in place of the parts they belong to, and of ``touched``.
+
+        Returns the names of the parts written.
+        """
+        version = f"rows/{uuid.uuid4().hex}"
+        marked = rows.select(*self.schema.fieldNames(), part.cast("string").alias(PART))
+        marked = marked.repartitionByRange(PART, self.schema.fieldNames()[0])
+        marked.write.partitionBy(PART).parquet(f"{self.path}/{version}")
+        folder, fs = self._at(version)
+        names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+        written = {n.partition("=")[2]: f"{version}/{n}" for n in names}
+        parts = {n: f for n, f in self.parts().items() if n not in set(touched)}
+        self._switch(parts | written)
+        return list(written)
+
+    def _switch(self, parts: dict[str, str]) -> None:
+        number = f"{int(self._last_list() or 0) + 1:012d}"
+        draft, fs = self._at("lists", f".{number}-{uuid.uuid4().hex}")
+        out = fs.create(draft)
+        out.write(bytearray(json.dumps(parts), "utf-8"))
+        out.close()
+        target, _ = self._at("lists", number)
+        if fs.exists(target) or not fs.rename(draft, target):
+            raise RuntimeError(f"another writer updated {self.path} at the same time")
+
+
+class KeyedTable(PartTable):
+    """A table whose rows are unique by ``keys``.
+
+    ``part`` gives a row's part and must depend on the keys alone; without it
+    there is one part.
+    """
 
-    def _writer(self, df: DataFrame):
-        w = df.write.mode("overwrite")
-        return w.partitionBy(self.partition_by) if self.partition_by else w
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+                 order: Sequence[str], part: Column | None = None):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+        self.order = list(order)
+        self.part = F.lit("all") if part is None else part
 
     def ensure(self) -> KeyedTable:
         """Create the table, empty, if it does not exist; leave an existing one untouched."""
-        if not _exists(self.spark, self.path):
-            empty = self._conform(self.spark.createDataFrame([], self.schema))
-            w = empty.write.mode("ignore")
-            (w.partitionBy(self.partition_by) if self.partition_by else w).parquet(self.path)
+        if self._last_list() is None:
+            self._switch({})
         return self
 
-    def read(self) -> DataFrame:
-        df = self.spark.read.schema(self.stored_schema).parquet(self.path)
-        return df.select(*self.schema.fieldNames())
-
     def lookup(self, probes: DataFrame) -> DataFrame:
         """Probes joined with the current items by exact key (see :func:`lookup`)."""
         return lookup(probes, self.read(), self.keys)
 
-    def _is_empty(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        files = fs.listFiles(root, True)
-        while files.hasNext():
-            name = files.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return False
-        return True
-
-    def upsert(self, updates: DataFrame, unique: bool = False) -> KeyedTable:
+    def upsert(self, updates: DataFrame, unique: bool = False) -> list[str]:
         """Apply updates: per key, the greatest ``order`` of stored and new rows wins.
 
-        ``unique=True`` declares the updates to hold one row per key already;
-        loading such updates into an empty table is then a plain write.
+        Applying the same updates twice, or in any order, gives the same table.
+        ``unique=True`` declares the updates to hold one row per key already.
+        Returns the names of the parts that were touched.
         """
-        self.ensure()
-        new = self._conform(updates)
-        if self._is_empty():
-            keys = self.keys + ([self.partition_by] if self.partition_by and self.partition_by not in self.keys else [])
-            self._writer(new if unique else latest_per_key(new, keys, self.order)).parquet(self.path)
-            return self
-        stored = self.spark.read.schema(self.stored_schema).parquet(self.path)
-        if self.partition_by:
-            touched = new.select(self.partition_by).distinct()
-            stored = stored.join(touched, self.partition_by, "left_semi")
-        merged = latest_per_key(stored.unionByName(new), self.keys + ([self.partition_by] if self.partition_by and self.partition_by not in self.keys else []), self.order)
-        staging = f"{self.path}__staging/{uuid.uuid4().hex}"
-        self._writer(merged).parquet(staging)
-        staged = self.spark.read.schema(self.stored_schema).parquet(staging)
-        if self.partition_by:
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(self.partition_by).parquet(self.path))
-        else:
-            staged.write.mode("overwrite").parquet(self.path)
-        _delete(self.spark, staging)
-        return self
+        new = updates.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        if self.parts():
+            touched = [r[0] for r in new.select(self.part.cast("string")).distinct().collect()]
+            new, unique = self.read(touched).unionByName(new), False
+        return self.replace(new if unique else latest_per_key(new, self.keys, self.order), self.part)
 
 
 def lookup(probes: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

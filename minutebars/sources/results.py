@@ -91,7 +91,7 @@ def publish_csv(spark: SparkSession, results: dict[str, DataFrame], output_dir:
     for name, src in staged.items():
         target, _ = _fs(spark, f"{output_dir.rstrip('/')}/{name}.csv")
         if fs.exists(target):
-            fs.delete(target, False)
+            fs.delete(target, True)
         if not fs.rename(src, target):
             raise RuntimeError(f"could not publish {name}")
         published[name] = target.toString()

@@ -4,21 +4,20 @@ Downloads arrive as Parquet files in a landing folder.  A file-source stream
 hands each micro-batch to :meth:`BarStream.process`, which
 
 1. upserts the batch into the history table (unique by symbol and minute,
-   partitioned by date), so a re-delivered batch or a late, older download
+   kept in parts by date and symbol bucket), so a re-delivered batch or a late, older download
    changes nothing;
 2. recomputes every maintained result only where the batch touched it, and
-   replaces those partitions of the result tables.
+   replaces those parts of the result tables.
 
 A later version of a bar must *replace* the earlier one in every aggregate,
 which Spark's incremental streaming aggregations cannot retract; recomputing
-the touched partitions from the history gives exact results instead.  Every
-write is keyed by partition or by batch id, so a batch replayed after a crash
+the touched parts from the history gives exact results instead.  Every
+write is keyed by part or by batch id, so a batch replayed after a crash
 from the checkpoint leaves the same tables.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,7 +29,7 @@ from minutebars.operators import rollups, running
 from minutebars.operators.history import merge_history
 from minutebars.schemas import DAILY_AVG, DAILY_VOLUME, HISTORY, HOURLY_MAX, MINUTE_BARS
 from minutebars.session import use_wall_clock
-from minutebars.sources.keyed import KeyedTable, _exists
+from minutebars.sources.keyed import SYMBOL_BUCKETS, KeyedTable, PartTable, bar_part
 
 VIEWS = ("daily_avg", "hourly_max", "daily_volume", "moving_avg_close", "activity_sessions", "late_bars")
 LATE_WATERMARK_MINUTES = 60
@@ -52,7 +51,7 @@ class BarStream:
         self.history = KeyedTable(spark, f"{self.state_dir}/history", HISTORY,
                                   keys=["stock_symbol", "timestamp"],
                                   order=["fetched_at", "volume", "close", "open", "high", "low"],
-                                  partition_by="date", derive={"date": F.to_date("timestamp")})
+                                  part=bar_part())
 
     # -- running -----------------------------------------------------------------
     def run(self, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
@@ -72,72 +71,57 @@ class BarStream:
             if batch.isEmpty():
                 return
             updates = merge_history(batch).persist()
-            self.history.ensure().upsert(updates, unique=True)
-            dates = sorted(r["date"] for r in updates.select(F.to_date("timestamp").alias("date"))
-                           .distinct().collect())
+            touched = self.history.ensure().upsert(updates, unique=True)
             if "late_bars" in self.views:
                 self._late_bars(batch, batch_id)
-            if dates:
-                self._refresh(updates, dates)
+            if touched:
+                self._refresh(updates, touched)
             updates.unpersist()
         finally:
             batch.unpersist()
 
     # -- reading -----------------------------------------------------------------
-    def view_path(self, name: str) -> str:
-        return f"{self.state_dir}/{name}"
+    def view(self, name: str) -> PartTable:
+        return PartTable(self.spark, f"{self.state_dir}/{name}", VIEW_SCHEMAS[name])
 
     def read(self, name: str) -> DataFrame:
         """The current state of ``history`` or of one maintained result."""
         if name == "history":
             return self.history.read()
         if name == "late_bars":
-            return late_bars_totals(self.spark.read.schema(LATE_PARTIALS).parquet(self.view_path("late_bars")))
-        df = self.spark.read.schema(VIEW_SCHEMAS[name]).parquet(self.view_path(name))
-        return df.select(*RESULT_COLUMNS[name])
+            return late_bars_totals(self.view("late_bars").read())
+        return self.view(name).read().select(*RESULT_COLUMNS[name])
 
     # -- maintenance ---------------------------------------------------------------
-    def _history_on(self, dates: list) -> DataFrame:
-        stored = self.spark.read.schema(self.history.stored_schema).parquet(self.history.path)
-        return stored.where(F.col("date").isin(dates)).select(*HISTORY.fieldNames())
-
-    def _replace(self, df: DataFrame, name: str, partition: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition).parquet(self.view_path(name)))
-
-    def _refresh(self, updates: DataFrame, dates: list) -> None:
-        touched = self._history_on(dates)
-        if "daily_avg" in self.views:
-            self._replace(rollups.daily_avg(touched), "daily_avg", "date")
-        if "hourly_max" in self.views:
-            self._replace(rollups.hourly_max(touched), "hourly_max", "date")
-        if "daily_volume" in self.views:
-            self._replace(rollups.daily_volume(touched), "daily_volume", "date")
+    def _refresh(self, updates: DataFrame, touched: list[str]) -> None:
+        bars = self.history.read(touched)
+        for name, compute in DAILY_VIEWS.items():
+            if name in self.views:
+                self.view(name).replace(compute(bars), bar_part("date"))
         if "moving_avg_close" in self.views:
-            self._refresh_moving_avg(dates)
+            self._refresh_moving_avg(touched)
         if "activity_sessions" in self.views:
             self._refresh_sessions(updates)
 
-    def _refresh_moving_avg(self, dates: list) -> None:
+    def _refresh_moving_avg(self, touched: list[str]) -> None:
         """Recompute cumulative means from the earliest touched date onward.
 
         A late bar changes the mean of every later bar of its symbol.  Sums and
         counts of closes per (symbol, date) are kept as their own table, so
-        days before the touched span contribute one row each.
+        days before the touched span contribute one row each.  Only the touched
+        symbol buckets are read and rewritten.
         """
-        sums_path = self.view_path("close_sums")
-        touched = self._history_on(dates)
-        day_sums = (touched.withColumn("date", F.to_date("timestamp")).groupBy("stock_symbol", "date")
+        sums = self.view("close_sums")
+        day_sums = (self.history.read(touched).withColumn("date", F.to_date("timestamp")).groupBy("stock_symbol", "date")
                     .agg(F.sum("close").alias("s"), F.count("close").alias("n")))
-        self._replace(day_sums, "close_sums", "date")
-        start = min(dates)
-        sums = self.spark.read.schema("stock_symbol string, s double, n bigint, date date").parquet(sums_path)
-        base = (sums.where(F.col("date") < F.lit(start)).groupBy("stock_symbol")
+        sums.replace(day_sums, bar_part("date"))
+        start = min(name.split(".")[0] for name in touched)
+        buckets = {name.split(".")[1] for name in touched}
+        ours = [name for name in self.history.parts() if name.split(".")[1] in buckets]
+        base = (sums.read(n for n in ours if n.split(".")[0] < start).groupBy("stock_symbol")
                 .agg(F.sum("s").alias("base_sum"), F.sum("n").alias("base_n")))
-        stored = self.spark.read.schema(self.history.stored_schema).parquet(self.history.path)
-        recent = stored.where(F.col("date") >= F.lit(start)).select(*HISTORY.fieldNames())
-        result = running.moving_avg_close(recent, base).withColumn("date", F.to_date("timestamp"))
-        self._replace(result, "moving_avg_close", "date")
+        recent = self.history.read(n for n in ours if n.split(".")[0] >= start)
+        self.view("moving_avg_close").replace(running.moving_avg_close(recent, base), bar_part())
 
     def _refresh_sessions(self, updates: DataFrame) -> None:
         """Recompute sessions only where the new bars can change them.
@@ -146,19 +130,15 @@ class BarStream:
         latest new minute, widened to every stored session that starts or ends
         within one gap of it.  Bars outside that range were more than a gap away
         from it before and still are, so their sessions stay as stored.  The
-        new sessions replace the overlapping ones, and each touched symbol's
-        partition is rewritten from a staging copy.
+        new sessions replace the overlapping ones; the others of the touched symbol
+        buckets are written again as they are.
         """
         gap = F.expr(f"INTERVAL {self.session_gap_minutes} MINUTES")
-        path = self.view_path("activity_sessions")
+        view = self.view("activity_sessions")
+        bucket = F.pmod(F.xxhash64("stock_symbol"), F.lit(SYMBOL_BUCKETS)).cast("string")
         touched = updates.groupBy("stock_symbol").agg(F.min("timestamp").alias("lo"),
                                                       F.max("timestamp").alias("hi"))
-        schema = VIEW_SCHEMAS["activity_sessions"]
-        if _exists(self.spark, path):
-            stored = self.spark.read.schema(schema).parquet(path).join(touched.select("stock_symbol"),
-                                                                       "stock_symbol", "left_semi")
-        else:
-            stored = self.spark.createDataFrame([], schema)
+        stored = view.read(r[0] for r in touched.select(bucket).distinct().collect())
         near = (stored.join(touched, "stock_symbol")
                 .where((F.col("session_end") >= F.col("lo") - gap) & (F.col("session_start") <= F.col("hi") + gap))
                 .groupBy("stock_symbol").agg(F.min("session_start").alias("s0"), F.max("session_end").alias("e0")))
@@ -166,18 +146,16 @@ class BarStream:
                   .select("stock_symbol", F.least("lo", "s0").alias("r_lo"), F.greatest("hi", "e0").alias("r_hi"))
                   .cache())
         bounds = ranges.agg(F.min("r_lo"), F.max("r_hi")).first()
-        stored_hist = self.spark.read.schema(self.history.stored_schema).parquet(self.history.path)
-        bars = (stored_hist.where(F.col("date").between(F.to_date(F.lit(bounds[0])), F.to_date(F.lit(bounds[1]))))
-                .join(ranges, "stock_symbol")
+        first, last = str(bounds[0])[:10], str(bounds[1])[:10]
+        near_bars = self.history.read(n for n in self.history.parts() if first <= n.split(".")[0] <= last)
+        bars = (near_bars.join(ranges, "stock_symbol")
                 .where(F.col("timestamp").between(F.col("r_lo"), F.col("r_hi")))
                 .select(*HISTORY.fieldNames()))
         fresh = running.activity_sessions(bars, self.session_gap_minutes)
-        kept = (stored.join(ranges, "stock_symbol")
-                .where((F.col("session_end") < F.col("r_lo")) | (F.col("session_start") > F.col("r_hi")))
-                .select(*schema.fieldNames()))
-        staging = f"{self.state_dir}/_staging/sessions-{uuid.uuid4().hex}"
-        fresh.select(*schema.fieldNames()).unionByName(kept).write.mode("overwrite").parquet(staging)
-        self._replace(self.spark.read.schema(schema).parquet(staging), "activity_sessions", "stock_symbol")
+        kept = (stored.join(ranges, "stock_symbol", "left")
+                .where(F.col("r_lo").isNull() | (F.col("session_end") < F.col("r_lo")) | (F.col("session_start") > F.col("r_hi")))
+                .select(*view.schema.fieldNames()))
+        view.replace(fresh.select(*view.schema.fieldNames()).unionByName(kept), bucket)
         ranges.unpersist()
 
     def _late_bars(self, batch: DataFrame, batch_id: int) -> None:
@@ -187,14 +165,12 @@ class BarStream:
         minus one hour.  Each batch stores its own counts and its latest
         minute under its batch id, so a replayed batch overwrites itself.
         """
-        path = self.view_path("late_bars")
+        view = self.view("late_bars")
         rows = batch.select(strip_spaces("stock_symbol").alias("stock_symbol"),
                             parse_minute("timestamp").alias("minute"), "fetched_at")
         rows = rows.where(F.col("minute").isNotNull())
-        prior_max = None
-        if _exists(self.spark, path):
-            earlier = self.spark.read.schema(LATE_PARTIALS).parquet(path).where(F.col("batch_id") < batch_id)
-            prior_max = earlier.agg(F.max("batch_max_minute")).first()[0]
+        earlier = view.read(n for n in view.parts() if int(n) < batch_id)
+        prior_max = earlier.agg(F.max("batch_max_minute")).first()[0]
         per_download = rows.groupBy("fetched_at").agg(F.max("minute").alias("m"))
         before = Window.orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
         marks = per_download.withColumn("prev_max", F.max("m").over(before))
@@ -213,7 +189,7 @@ class BarStream:
         out = counts.withColumns({"max_lateness_minutes": F.col("max_lateness_minutes").cast("bigint"),
                                   "batch_max_minute": F.lit(batch_max).cast("timestamp"),
                                   "batch_id": F.lit(batch_id).cast("bigint")})
-        self._replace(out, "late_bars", "batch_id")
+        view.replace(out, F.col("batch_id"), [str(batch_id)])
 
 
 def late_bars_totals(partials: DataFrame) -> DataFrame:
@@ -235,13 +211,16 @@ RESULT_COLUMNS = {
 LATE_PARTIALS = ("stock_symbol string, on_time_rows bigint, late_rows bigint, max_lateness_minutes bigint, "
                  "batch_max_minute timestamp, batch_id bigint")
 
-# Stored schemas of the maintained results (partition columns included), so
-# that partition values such as the symbol '0391' are read back as text.
+DAILY_VIEWS = {"daily_avg": rollups.daily_avg, "hourly_max": rollups.hourly_max, "daily_volume": rollups.daily_volume}
+
+# Stored schemas of the maintained results.
 VIEW_SCHEMAS = {
     "daily_avg": DAILY_AVG,
     "hourly_max": HOURLY_MAX,
     "daily_volume": DAILY_VOLUME,
-    "moving_avg_close": "timestamp timestamp, stock_symbol string, close double, moving_avg_close double, date date",
+    "moving_avg_close": "timestamp timestamp, stock_symbol string, close double, moving_avg_close double",
+    "close_sums": "stock_symbol string, date date, s double, n bigint",
+    "late_bars": LATE_PARTIALS,
     "activity_sessions": T.StructType([
         T.StructField("stock_symbol", T.StringType()),
         T.StructField("session_start", T.TimestampType()),

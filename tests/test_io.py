@@ -14,7 +14,7 @@ from minutebars.plans.batch import RESULT_NAMES, compute_results, run_bar_analyt
 from minutebars.schemas import HISTORY
 from minutebars.sources import results as io
 from minutebars.sources.bar_store import read_by_symbol, write_by_symbol
-from minutebars.sources.keyed import KeyedTable
+from minutebars.sources.keyed import KeyedTable, bar_part
 from tests.compare import assert_same
 
 T = dt.datetime
@@ -103,12 +103,14 @@ def test_keyed_table_is_idempotent_and_order_free(spark, odd):
     def table(path):
         return KeyedTable(spark, path, HISTORY, ["stock_symbol", "timestamp"],
                           ["fetched_at", "volume", "close", "open", "high", "low"],
-                          partition_by="date", derive={"date": F.to_date("timestamp")})
+                          part=bar_part())
 
     a = table(os.path.join(scratch(), "a")).ensure()
-    a.upsert(merge_history(early)).upsert(merge_history(late)).upsert(merge_history(late))
+    for part in (early, late, late):
+        a.upsert(merge_history(part))
     b = table(os.path.join(scratch(), "b")).ensure()
-    b.upsert(merge_history(late)).upsert(merge_history(early))
+    b.upsert(merge_history(late))
+    b.upsert(merge_history(early))
     want = merge_history(raw).toPandas()
     assert_same(a.read().toPandas(), want)
     assert_same(b.read().toPandas(), want)
@@ -117,6 +119,28 @@ def test_keyed_table_is_idempotent_and_order_free(spark, odd):
     assert a.read().count() == before
 
 
+def test_upsert_survives_a_stop_at_any_step(spark, monkeypatch):
+    day = lambda n, v: spark.createDataFrame([(f"S{i}", T(2024, 3, 4 + n, 10), v) for i in range(20)],
+                                             "stock_symbol string, timestamp timestamp, volume long")
+    table = KeyedTable(spark, os.path.join(scratch(), "t"), day(0, 1).schema, ["stock_symbol", "timestamp"], ["volume"], bar_part())
+    table.upsert(day(0, 1))
+    opened = table.read()
+    for step in ("replace", "_switch", "_last_list"):
+        with monkeypatch.context() as m:
+            def stop(*args):
+                raise KeyboardInterrupt
+            m.setattr(KeyedTable, step, stop)
+            with pytest.raises(KeyboardInterrupt):
+                table.upsert(day(0, 2).union(day(1, 2)))
+        assert sorted(r.volume for r in table.read().collect()) == [1] * 20
+    table.upsert(day(0, 2).union(day(1, 2)))
+    assert sorted(r.volume for r in table.read().collect()) == [2] * 40
+    assert sorted(r.volume for r in opened.collect()) == [1] * 20
+    before = table.parts()
+    table.upsert(day(0, 3).where("stock_symbol = 'S1'"))
+    assert sum(before[n] != f for n, f in table.parts().items()) == 1
+
+
 def test_keyed_lookup_marks_misses(spark):
     table = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
     probes = spark.createDataFrame([(1, "a"), (2, "z"), (3, None)], "id int, k string")
