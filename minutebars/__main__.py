@@ -21,6 +21,7 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     b.add_argument("--symbol", action="append", help="keep only these symbols (repeatable)")
     b.add_argument("--split", action="append", default=[], help="publish this result as many part files")
+    b.add_argument("--fetched-at", help="fetch time of files without that column, or 'file' for each file's own time")
     s = sub.add_parser("stream", help="process landed bar files and maintain results")
     s.add_argument("--landing", required=True)
     s.add_argument("--state", required=True)
@@ -35,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
         from minutebars.plans.batch import run_bar_analytics
 
         for name, path in run_bar_analytics(spark, args.input, args.output, symbols=args.symbol,
-                                            fmt=args.format, split_results=args.split).items():
+                                            fmt=args.format, split_results=args.split, fetched_at=args.fetched_at).items():
             print(f"{name}\t{path}")
     else:
         from minutebars.streaming.bars import VIEWS, BarStream

@@ -38,15 +38,32 @@ def union_bars(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def clean_bars(raw: DataFrame) -> DataFrame:
+def is_bad_time() -> Column:
+    """Whether a row has time text that names no minute."""
+    return F.col("timestamp").isNotNull() & parse_minute("timestamp").isNull()
+
+
+def download_report(raw: DataFrame) -> DataFrame:
+    """One row per download: its rows, those with bad time text, and the least such text."""
+    bad = F.when(is_bad_time(), F.col("timestamp"))
+    return raw.groupBy(strip_spaces("stock_symbol").alias("stock_symbol"), "fetched_at").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(bad).alias("bad_rows"), F.min(bad).alias("bad_text")
+    ).withColumn("loaded", F.col("bad_rows") == 0)
+
+
+def clean_bars(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Symbol with outer spaces removed and the time text parsed.
 
     ``timestamp`` becomes null for rows without valid time text; all other
-    columns pass unchanged.
+    columns pass unchanged.  With ``strict`` such text is an error that names it.
     """
+    minute = parse_minute("timestamp")
+    if strict:
+        error = F.raise_error(F.concat(F.lit("unusable time text: "), F.col("timestamp")))
+        minute = F.when(is_bad_time(), error.cast("timestamp")).otherwise(minute)
     return raw.select(
         strip_spaces("stock_symbol").alias("stock_symbol"),
-        parse_minute("timestamp").alias("timestamp"),
+        minute.alias("timestamp"),
         "open", "high", "low", "close", "volume", "fetched_at",
     )
 

@@ -63,6 +63,21 @@ def daily_returns(candles: DataFrame) -> DataFrame:
                      _ratio_minus_one("close", "prev_close").alias("ret"))
 
 
+def market_beta(returns: DataFrame) -> DataFrame:
+    """How each symbol's daily returns move with the mean return of all symbols.
+
+    ``beta`` is the slope of the least-squares line over the symbol's own dates;
+    null with fewer than three or when the market return never changes.
+    """
+    rets = returns.where(F.col("ret").isNotNull()).select("stock_symbol", "date", "ret")
+    market = rets.groupBy("date").agg(F.avg("ret").alias("market"))
+    moved = (F.col("days") >= 3) & (F.col("low") < F.col("high"))
+    return (rets.join(market, "date").groupBy("stock_symbol").agg(
+        F.count("ret").alias("days"), F.avg("ret").alias("mean_ret"), F.avg("market").alias("mean_market_ret"),
+        F.min("market").alias("low"), F.max("market").alias("high"), F.regr_slope("ret", "market").alias("slope"))
+        .select("stock_symbol", "days", "mean_ret", "mean_market_ret", F.when(moved, F.col("slope")).alias("beta")))
+
+
 def gap_open_returns(history: DataFrame) -> DataFrame:
     """Regular-session open against the previous date's regular-session close."""
     mod = minute_of_day()

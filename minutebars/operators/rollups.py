@@ -90,7 +90,19 @@ def resample_bars(history: DataFrame, minutes: int = 5) -> DataFrame:
         "stock_symbol", "bucket_start", "open", "high", "low", "close", "volume", "bars")
 
 
-def vwap_daily(history: DataFrame) -> DataFrame:
+def session_of_day():
+    """``pre``, ``regular`` or ``post``, by the bar's minute."""
+    mod = minute_of_day()
+    return (F.when(mod < REGULAR_OPEN_MINUTE, "pre")
+            .when(mod < REGULAR_CLOSE_MINUTE, "regular").otherwise("post"))
+
+
+def vwap_session(history: DataFrame) -> DataFrame:
+    """:func:`vwap_daily` for each session of a day that has a bar."""
+    return vwap_daily(history.withColumn("session", session_of_day()), ("session",))
+
+
+def vwap_daily(history: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Volume-weighted average of the typical price (high + low + close) / 3.
 
     Only bars with high, low, close and volume all present count.
@@ -100,9 +112,9 @@ def vwap_daily(history: DataFrame) -> DataFrame:
     typical = (F.col("high") + F.col("low") + F.col("close")) / 3
     vol = F.sum(F.when(counted, F.col("volume")).otherwise(F.lit(0)))
     pv = F.sum(F.when(counted, typical * F.col("volume")))
-    return (with_date(history).groupBy("stock_symbol", "date")
+    return (with_date(history).groupBy("stock_symbol", "date", *by)
             .agg(vol.alias("volume"), pv.alias("pv"))
-            .select("stock_symbol", "date", "volume",
+            .select("stock_symbol", "date", *by, "volume",
                     F.when(F.col("volume") != 0, F.col("pv") / F.col("volume")).alias("vwap")))
 
 
@@ -120,10 +132,7 @@ def intraday_range_stats(history: DataFrame) -> DataFrame:
 
 def session_bar_counts(history: DataFrame) -> DataFrame:
     """Bars and volume before (pre), during (regular) and after (post) the session."""
-    mod = minute_of_day()
-    session = (F.when(mod < REGULAR_OPEN_MINUTE, "pre")
-               .when(mod < REGULAR_CLOSE_MINUTE, "regular").otherwise("post"))
-    df = with_date(history).withColumn("session", session)
+    df = with_date(history).withColumn("session", session_of_day())
     aggs = []
     for name in ("pre", "regular", "post"):
         inside = F.col("session") == name

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from minutebars.operators import accounts
 from minutebars.plans.common import table
@@ -23,6 +24,14 @@ def account_table_load(spark, data_dir):
     return store.read().select("username", "password_hash", "salt", "put_at")
 
 
+def account_item_lookup(spark, data_dir):
+    """The stored login item of every name typed at login, by exact key."""
+    store = account_store(spark, work_dir(spark, "accounts")).ensure()
+    store.upsert(table(spark, data_dir, "account_puts"))
+    names = table(spark, data_dir, "login_attempts").groupBy("username").agg(F.count(F.lit(1)).alias("attempts"))
+    return store.lookup(names).select("username", "attempts", "found", "password_hash", "salt", "put_at")
+
+
 def account_salt_check(spark, data_dir):
     return accounts.salt_problems(table(spark, data_dir, "account_puts"))
 

@@ -30,6 +30,28 @@ def bar_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
+def strict_bar_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each download only if all its time texts are usable, and report on all.
+
+    The good ones are merged into a stored history; the others change nothing.
+    """
+    raw = table(spark, data_dir, "minute_bars")
+    report = hist.download_report(raw)
+    good = raw.withColumn("symbol", hist.strip_spaces("stock_symbol")).join(
+        report.where("loaded").select(F.col("stock_symbol").alias("symbol"), "fetched_at"), ["symbol", "fetched_at"], "left_semi")
+    store = history_table(spark, work_dir(spark, "strict-history")).ensure()
+    store.upsert(hist.merge_clean(hist.clean_bars(good, strict=True)), unique=True)
+    return report
+
+
+def vwap_session(spark, data_dir):
+    return rollups.vwap_session(history(spark, data_dir))
+
+
+def market_beta(spark, data_dir):
+    return returns.market_beta(returns.daily_returns(rollups.daily_candles(history(spark, data_dir))))
+
+
 def normalize_bars(spark, data_dir):
     return hist.normalize_bars(table(spark, data_dir, "minute_bars"))
 

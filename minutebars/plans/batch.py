@@ -31,30 +31,24 @@ def compute_results(history: DataFrame) -> dict[str, DataFrame]:
 def run_bar_analytics(spark: SparkSession, inputs: Sequence[str], output_dir: str,
                       symbols: Sequence[str] | None = None, fmt: str = "parquet",
                       staging_dir: str | None = None,
-                      split_results: Sequence[str] = ()) -> dict[str, str]:
+                      split_results: Sequence[str] = (), fetched_at: str | None = None) -> dict[str, str]:
     """Read bar files, merge them, and publish ``<name>.csv`` for the four results.
 
     ``symbols`` keeps only those symbols (exact match).  The merged history is
     persisted once and shared by the four results.  Results named in
     ``split_results`` (for instance ``moving_avg_close``, one row per bar) are
     written as a folder ``<name>.csv/`` of sorted part files by many tasks
-    instead of one file by one task.
+    instead of one file by one task.  ``fetched_at`` is for files without that
+    column (see :func:`minutebars.sources.results.read_bar_files`).
     """
     use_wall_clock(spark)
-    raw = io.read_bar_files(spark, inputs, fmt)
+    raw = io.read_bar_files(spark, inputs, fmt, fetched_at)
     history = compare.filter_symbols(merge_history(raw), list(symbols) if symbols else None)
     history = history.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         staging = staging_dir or work_dir(spark, "publish-staging")
         results = compute_results(history)
-        published = {}
-        for name in split_results:
-            _, keys = RESULTS[name]
-            path = f"{output_dir.rstrip('/')}/{name}.csv"
-            io.write_csv(results.pop(name).repartitionByRange(*keys).sortWithinPartitions(*keys), path)
-            published[name] = path
-        published.update(io.publish_csv(spark, results, output_dir, staging))
-        return published
+        return io.publish_csv(spark, results, output_dir, staging, split_results)
     finally:
         history.unpersist()
 

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from minutebars.schemas import MINUTE_BARS, RESULTS
 
@@ -31,21 +32,29 @@ JSON_OPTIONS = {
 }
 
 
-def read_bar_files(spark: SparkSession, paths: Sequence[str], fmt: str = "parquet") -> DataFrame:
+def read_bar_files(spark: SparkSession, paths: Sequence[str], fmt: str = "parquet",
+                   fetched_at: str | None = None) -> DataFrame:
     """Read bar files with the declared bar schema and union them by column name.
 
     CSV files must carry a header whose names match the schema
     (``enforceSchema=false``), so a file with reordered columns fails instead
     of mixing prices silently.
+
+    Files without a ``fetched_at`` column need its value: a time for all rows, or
+    ``"file"`` for each file's modification time.
     """
     frames = []
+    schema = MINUTE_BARS if fetched_at is None else T.StructType([f for f in MINUTE_BARS if f.name != "fetched_at"])
+    moment = F.col("_metadata.file_modification_time") if fetched_at == "file" else F.lit(fetched_at).cast("timestamp")
     for path in paths:
-        reader = spark.read.schema(MINUTE_BARS)
+        reader = spark.read.schema(schema).option("recursiveFileLookup", "true")
         if fmt == "csv":
             reader = reader.options(**CSV_OPTIONS).option("enforceSchema", "false").option("mode", "FAILFAST")
             frames.append(reader.csv(path))
         else:
             frames.append(reader.format(fmt).load(path))
+        if fetched_at is not None:
+            frames[-1] = frames[-1].select(*schema.fieldNames(), moment.alias("fetched_at"))
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -67,18 +76,22 @@ def _data_files(spark: SparkSession, folder: str) -> list:
 
 
 def publish_csv(spark: SparkSession, results: dict[str, DataFrame], output_dir: str,
-                staging_dir: str) -> dict[str, str]:
+                staging_dir: str, split: Sequence[str] = ()) -> dict[str, str]:
     """Publish each result as ``<output_dir>/<name>.csv``, sorted by its keys.
 
     Every result is staged as one partition (one writer task) and checked to
     have produced exactly one data file before any published file is
-    replaced.  A single file is a single writer by nature; use
-    :func:`write_csv` for a result too large for one task.
+    replaced.  A single file is a single writer by nature; results named in
+    ``split`` become a folder of sorted files written by many tasks.
     """
     staged = {}
     for name, df in results.items():
         _, keys = RESULTS[name]
         folder = f"{staging_dir.rstrip('/')}/{name}"
+        if name in split:
+            write_csv(df.repartitionByRange(*keys).sortWithinPartitions(*keys), folder)
+            staged[name] = _fs(spark, folder)[0]
+            continue
         one = df.repartition(1).sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
         write_csv(one, folder)
         files = _data_files(spark, folder)
