@@ -68,14 +68,15 @@ def clean_bars(raw: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def normalize_bars(raw: DataFrame) -> DataFrame:
+def normalize_bars(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The batch job's normalization: clean symbol and time, add date and hour.
 
     No row is dropped; ``date`` is the calendar date of the bar minute and
     ``hour`` the minute floored to its clock hour (a timestamp that keeps the
-    day).  Both are null where the time text is not valid.
+Both are null where the time text is not valid;
+    with ``strict`` such text is an error that names it.
     """
-    clean = clean_bars(raw)
+    clean = clean_bars(raw, strict)
     return clean.withColumns({
         "date": F.to_date("timestamp"),
         "hour": F.date_trunc("hour", "timestamp"),

@@ -40,7 +40,7 @@ def strict_bar_load(spark: SparkSession, data_dir: str) -> DataFrame:
     good = raw.withColumn("symbol", hist.strip_spaces("stock_symbol")).join(
         report.where("loaded").select(F.col("stock_symbol").alias("symbol"), "fetched_at"), ["symbol", "fetched_at"], "left_semi")
     store = history_table(spark, work_dir(spark, "strict-history")).ensure()
-    store.upsert(hist.merge_clean(hist.clean_bars(good, strict=True)), unique=True)
+    store.upsert(hist.merge_history(good), unique=True)
     return report
 
 

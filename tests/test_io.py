@@ -189,3 +189,45 @@ def test_reply_without_series_keeps_stored_bars(spark):
     ingest_replies(spark, second, f"{root}/bars", f"{root}/q2")
     got = sorted((r["stock_symbol"], r["reply_id"]) for r in read_by_symbol(spark, f"{root}/bars", FEED_BARS).collect())
     assert got == [("AAA", 1), ("BBB", 4)]
+
+
+def test_files_without_fetch_time_and_strict_times(spark):
+    folder = scratch()
+    head = "stock_symbol,timestamp,open,high,low,close,volume\n"
+    write_text(os.path.join(folder, "a.csv"), head + "0391,2024-03-05 09:31:00,1.0,2.0,0.5,1.5,10\n0391,2024-03-05 09:31:00,1.0,2.0,0.5,1.5,12\n")
+    write_text(os.path.join(folder, "b.csv"), head + "BBB,2024-03-05 09:31,1.0,2.0,0.5,1.5,7\n")
+    for moment in ("2024-03-06 00:00:00", "file"):
+        out = os.path.join(scratch(), "published")
+        for split in (["daily_volume"], []):  # each kind of publishing replaces the other
+            run_bar_analytics(spark, [folder], out, fmt="csv", fetched_at=moment, split_results=split)
+            got = {r.stock_symbol: r.total_volume for r in io.read_result(spark, out, "daily_volume").collect()}
+            assert got == {"0391": 12, "BBB": 7}
+    from minutebars.operators.history import normalize_bars
+
+    bad = io.read_bar_files(spark, [folder], "csv", "file").withColumn("timestamp", F.lit("2024-03-05 09:31:00\n"))
+    assert normalize_bars(bad).where("date is not null").count() == 0
+    with pytest.raises(Exception, match="unusable time text: 2024-03-05"):
+        normalize_bars(bad, strict=True).collect()
+
+
+def test_bars_by_symbol_bound_files_and_keep_blank_symbols(spark):
+    symbols = ["", " ", "0391", *[f"S{i}" for i in range(30)]]
+    bars = spark.createDataFrame([(s, T(2024, 3, 5, 10, m)) for s in symbols for m in range(20)],
+                                 "stock_symbol string, timestamp timestamp").repartition(16)
+    path = os.path.join(scratch(), "bars")
+    write_by_symbol(bars, path)
+    files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+    assert len(files) <= len(symbols) + 8
+    assert sorted(r[0] for r in read_by_symbol(spark, path, bars.schema).select("stock_symbol").distinct().collect()) == sorted(symbols)
+
+
+def test_reply_windows_count_late_replies(spark):
+    from minutebars.streaming.feed import read_reply_status_windows, run_reply_status_windows
+
+    root = scratch()
+    schema = "reply_id long, stock_symbol string, requested_at timestamp, outputsize string, http_status int, payload string"
+    for hour in (15, 16, 9):  # the last reply comes hours late
+        spark.createDataFrame([(hour, "AAA", T(2024, 3, 5, hour, 5), "compact", 502, None)], schema).write.mode("append").parquet(f"{root}/in")
+        run_reply_status_windows(spark, f"{root}/in", f"{root}/counts", f"{root}/checkpoint")
+    got = read_reply_status_windows(spark, f"{root}/counts").collect()
+    assert sorted((r.window_start.hour, r.replies) for r in got) == [(9, 1), (15, 1), (16, 1)]
