@@ -131,16 +131,22 @@ class Pieces:
         chars = characters([w.ljust(width, "\0") for w in words])
         prefix = hashes(chars)
         count, n = chars.shape
+        ends_here = np.full((min(n, self.longest) + 1, count, n + 1), -1, np.int32)  # by length
+        for length in range(1, len(ends_here)):
+            piece = self.find((prefix[:, length:] - prefix[:, :-length] * self.powers[length]).ravel())
+            if length == 1:
+                piece[piece < 0] = self.unknown
+            piece[~self.own[piece]] = -1
+            ends_here[length, :, length:] = piece.reshape(count, -1)
+        used = (ends_here >= 0).any(1)
+
         back = np.full((count, n + 1), -1)
         for end in range(1, n + 1):
             open_ = np.arange(count)
-            for length in range(min(end, self.longest), 0, -1):
+            for length in np.flatnonzero(used[:, end])[::-1]:
+                piece = ends_here[length, open_, end]
+                hit = np.flatnonzero(piece >= 0)
                 start = end - length
-                key = prefix[open_, end] - prefix[open_, start] * self.powers[length]
-                piece = self.find(key)
-                if length == 1:
-                    piece[piece < 0] = self.unknown
-                hit = np.flatnonzero((piece >= 0) & self.own[piece])
                 if start:
                     before = back[open_[hit], start]
                     hit = hit[self.side_by_side(before, piece[hit])]
@@ -167,7 +173,7 @@ class Pieces:
             by_length[len(w) if len(w) <= 32 else 1 << (len(w) - 1).bit_length()].append(w)
         out = {}
         for length, same in by_length.items():
-            step = max(1, min(AT_ONCE, 2_000_000 // length))
+            step = max(1, min(AT_ONCE, 250_000 // length))
             for i in range(0, len(same), step):
                 part = same[i:i + step]
                 path = self.segment(part, length)
