@@ -13,7 +13,7 @@ in two levels instead:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebars.operators.rollups import with_date
@@ -71,13 +71,40 @@ def cumulative_daily_volume(history: DataFrame) -> DataFrame:
     return h.select("stock_symbol", "timestamp", "volume", cum.alias("cum_volume"))
 
 
+def with_bars_before(bars: DataFrame, count: int) -> DataFrame:
+    """Every (symbol, date)'s bars with the ``count`` bars of its symbol before them.
+
+    The latter come from one earlier day or several short ones and have ``own``
+    false.  Frames that reach back ``count`` bars can then be evaluated inside
+    (symbol, date) partitions.  A bar is copied only to the days that need it.
+    """
+    by_day = Window.partitionBy("stock_symbol").orderBy("date")
+    days = bars.groupBy(*SYMBOL_DAY).agg(F.count(F.lit(1)).alias("n")).withColumn("seen", F.sum("n").over(by_day))
+    before = F.struct("date", (F.col("seen") - F.col("n")).alias("before"))
+    days = days.select(*SYMBOL_DAY, "seen", F.collect_list(before).over(by_day.rowsBetween(1, count)).alias("later"))
+    from_end = F.row_number().over(Window.partitionBy(*SYMBOL_DAY).orderBy(F.col("timestamp").desc()))
+    tails = bars.withColumn("from_end", from_end).where(F.col("from_end") <= count).join(days, SYMBOL_DAY)
+    reached = F.filter("later", lambda d: d["before"] - F.col("seen") + F.col("from_end") <= count)
+    copies = tails.withColumn("date", F.explode(F.transform(reached, lambda d: d["date"])))
+    return bars.withColumn("own", F.lit(True)).unionByName(copies.select(*bars.columns, F.lit(False).alias("own")))
+
+
+def neighbour(rows: DataFrame, value: Column, name: str, later: bool = False) -> DataFrame:
+    """Add the (never null) ``value`` of the symbol's row before, or after, each row."""
+    rows = rows.withColumn(name, value)
+    day = Window.partitionBy(*SYMBOL_DAY).orderBy("timestamp")
+    by_day = Window.partitionBy("stock_symbol").orderBy("date")
+    step, edge = (F.lead, F.min_by) if later else (F.lag, F.max_by)
+    edges = rows.groupBy(*SYMBOL_DAY).agg(edge(name, "timestamp").alias("edge"))
+    edges = edges.select(*SYMBOL_DAY, step("edge").over(by_day).alias("edge"))
+    return (rows.withColumn(name, step(name).over(day)).join(edges, SYMBOL_DAY)
+            .withColumn(name, F.coalesce(name, "edge")).drop("edge"))
+
+
 def rolling_mean_close(history: DataFrame, bars: int = 20) -> DataFrame:
     """Mean close over each bar and the ``bars - 1`` bars of its symbol before it.
 
     The window counts bars, not clock minutes, and reaches back across days.
-    Each day receives, as carried context, the last ``bars - 1`` bars that
-    precede it (possibly from several short days), so the frame is evaluated
-    inside (symbol, date) partitions.
     """
     if bars < 1:
         raise ValueError("bars must be positive")
@@ -86,22 +113,7 @@ def rolling_mean_close(history: DataFrame, bars: int = 20) -> DataFrame:
     if back == 0:
         return h.select("stock_symbol", "timestamp", "close",
                         F.lit(1).alias("window_bars"), F.col("close").alias("mean_close"))
-    day_no = (h.select(*SYMBOL_DAY).distinct()
-              .withColumn("day_no", F.row_number().over(Window.partitionBy("stock_symbol").orderBy("date"))))
-    numbered = h.join(day_no, SYMBOL_DAY)
-    last_first = Window.partitionBy(*SYMBOL_DAY).orderBy(F.col("timestamp").desc())
-    tails = numbered.withColumn("r", F.row_number().over(last_first)).where(F.col("r") <= back)
-    # A tail bar of day k can matter to days k+1 .. k+back only.
-    carried = (tails.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(back))))
-               .withColumn("target_no", F.col("day_no") + F.col("ahead"))
-               .join(day_no.select("stock_symbol", F.col("date").alias("target_date"),
-                                   F.col("day_no").alias("target_no")),
-                     ["stock_symbol", "target_no"]))
-    newest = Window.partitionBy("stock_symbol", "target_date").orderBy(F.col("timestamp").desc())
-    context = (carried.withColumn("r", F.row_number().over(newest)).where(F.col("r") <= back)
-               .select("stock_symbol", F.col("target_date").alias("date"), "timestamp", "close",
-                       F.lit(False).alias("own")))
-    rows = h.withColumn("own", F.lit(True)).unionByName(context)
+    rows = with_bars_before(h, back)
     frame = Window.partitionBy(*SYMBOL_DAY).orderBy("timestamp").rowsBetween(-back, Window.currentRow)
     return (rows.withColumns({"window_bars": F.count(F.lit(1)).over(frame).cast("int"),
                               "mean_close": F.avg("close").over(frame)})
@@ -109,6 +121,27 @@ def rolling_mean_close(history: DataFrame, bars: int = 20) -> DataFrame:
             .select("stock_symbol", "timestamp", "close", "window_bars", "mean_close"))
 
 
+def states_before(steps: DataFrame, group: list[str], order: str, keep: float) -> DataFrame:
+    """Chain steps that each map a state s to ``keep ** k * s + b``.
+
+    Returns per group the whole chain as ``k`` and ``b``, and ``steps``: for each
+    ``order`` value the chain of all steps before it, as ``k_before`` and
+    ``b_before``.
+    """
+    chain = F.array_sort(F.collect_list(F.struct(order, "k", "b")))
+    order_type = steps.schema[order].dataType.simpleString()
+    first = F.struct(F.lit(0).cast("long").alias("k"), F.lit(0.0).alias("b"),
+                     F.array().cast(f"array<struct<{order}:{order_type},k_before:bigint,b_before:double>>").alias("steps"))
+
+    def add(acc: Column, s: Column) -> Column:
+        here = F.struct(s[order].alias(order), acc["k"].alias("k_before"), acc["b"].alias("b_before"))
+        return F.struct((acc["k"] + s["k"]).alias("k"), (F.pow(F.lit(keep), s["k"]) * acc["b"] + s["b"]).alias("b"),
+                        F.concat(acc["steps"], F.array(here)).alias("steps"))
+
+    return steps.groupBy(*group).agg(chain.alias("chain")).select(
+        *group, F.aggregate("chain", first, add).alias("c")).select(*group, "c.k", "c.b", "c.steps")
+
+
 def ema_close(history: DataFrame, span: int = 20) -> DataFrame:
     """Exponential moving average of the close, alpha = 2 / (span + 1).
 
@@ -116,65 +149,34 @@ def ema_close(history: DataFrame, span: int = 20) -> DataFrame:
     to it there, then ``alpha * close + (1 - alpha) * previous``; a null close
     repeats the previous value.
 
-    The recursion is affine, so a day maps its starting state s to
-    ``(1 - alpha) ** k * s + b`` (k closes, b the day's value from a zero
-    state).  Days are folded per symbol over these summaries; each day's bars
-    are then evaluated in order from the state it starts with.
+    Inside a clock hour the recursion is a running sum of closes scaled by
+    powers of ``1 - alpha``.  Hours are chained inside their day and days inside
+    their symbol, which gives the state each hour starts from.
     """
+    if span <= 1:
+        raise ValueError("span must be over 1")
     alpha = 2.0 / (span + 1)
     keep = 1.0 - alpha
-    h = with_date(history)
-    days = h.groupBy(*SYMBOL_DAY).agg(
-        F.array_sort(F.collect_list(F.struct("timestamp", "close"))).alias("bars"))
-
-    def step(acc, x):
-        return F.when(x["close"].isNull(), acc).otherwise(F.lit(alpha) * x["close"] + F.lit(keep) * acc)
-
-    def step_from_first(acc, x):
-        return (F.when(x["close"].isNull(), acc)
-                .when(acc.isNull(), x["close"])
-                .otherwise(F.lit(alpha) * x["close"] + F.lit(keep) * acc))
-
-    summaries = days.select(
-        *SYMBOL_DAY,
-        F.size(F.filter("bars", lambda x: x["close"].isNotNull())).alias("k"),
-        F.aggregate("bars", F.lit(0.0), step).alias("b"),
-        F.aggregate("bars", F.lit(None).cast("double"), step_from_first).alias("first_b"),
-    )
-    # Fold the day summaries of each symbol in date order; one element per day.
-    per_symbol = summaries.groupBy("stock_symbol").agg(
-        F.array_sort(F.collect_list(F.struct("date", "k", "b", "first_b"))).alias("days"))
-
-    def fold(acc, d):
-        prev = acc["state"]
-        nxt = (F.when(d["k"] == 0, prev)
-               .when(prev.isNull(), d["first_b"])
-               .otherwise(F.pow(F.lit(keep), d["k"]) * prev + d["b"]))
-        return F.struct(nxt.alias("state"),
-                        F.concat(acc["starts"], F.array(F.struct(d["date"].alias("date"),
-                                                                 prev.alias("start")))).alias("starts"))
-
-    init = F.struct(F.lit(None).cast("double").alias("state"),
-                    F.array().cast("array<struct<date:date,start:double>>").alias("starts"))
-    starts = (per_symbol.select("stock_symbol", F.explode(F.aggregate("days", init, fold)["starts"]).alias("s"))
-              .select("stock_symbol", F.col("s.date").alias("date"), F.col("s.start").alias("start")))
-
-    def emit(acc, x):
-        prev = acc["state"]
-        nxt = (F.when(x["close"].isNull(), prev)
-               .when(prev.isNull(), x["close"])
-               .otherwise(F.lit(alpha) * x["close"] + F.lit(keep) * prev))
-        return F.struct(nxt.alias("state"), F.concat(acc["out"], F.array(nxt)).alias("out"))
-
-    joined = days.join(starts, SYMBOL_DAY)
-    walked = joined.select(
-        "stock_symbol", "bars",
-        F.aggregate("bars",
-                    F.struct(F.col("start").alias("state"), F.array().cast("array<double>").alias("out")),
-                    emit)["out"].alias("ema"))
-    return (walked.select("stock_symbol", F.explode(F.arrays_zip("bars", "ema")).alias("z"))
-            .select("stock_symbol", F.col("z.bars.timestamp").alias("timestamp"),
-                    F.col("z.bars.close").alias("close"), F.col("z.ema").alias("ema")))
+    power = lambda n: F.pow(F.lit(keep), n)
+    hour = Window.partitionBy(*SYMBOL_DAY, "hour").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    h = with_date(history).select(*SYMBOL_DAY, F.hour("timestamp").alias("hour"), "timestamp", "close")
+    h = h.withColumn("n", F.count("close").over(hour))
+    h = h.withColumn("scaled", F.coalesce(F.sum(F.col("close") * power(-F.col("n"))).over(hour), F.lit(0.0)))
+    hours = h.groupBy(*SYMBOL_DAY, "hour").agg(
+        F.max("n").alias("k"), F.max_by("scaled", "timestamp").alias("last"),
+        F.min(F.when(F.col("close").isNotNull(), F.struct("timestamp", "close"))).alias("first"))
+    hours = hours.withColumn("b", alpha * power(F.col("k")) * F.col("last"))
+    days = states_before(hours, SYMBOL_DAY, "hour", keep)
+    symbols = states_before(days, ["stock_symbol"], "date", keep).select("stock_symbol", F.explode("steps").alias("day"))
+    firsts = hours.groupBy("stock_symbol").agg(F.min("first")["close"].alias("start"))
+    starts = symbols.join(firsts, "stock_symbol").select("stock_symbol", "day.date", "start", "day.k_before", "day.b_before")
+    starts = days.select(*SYMBOL_DAY, F.explode("steps").alias("h")).join(starts, SYMBOL_DAY).select(
+        *SYMBOL_DAY, "h.hour", (F.col("k_before") + F.col("h.k_before")).alias("k_before"),
+        # The state before the first close is that close itself, so it stays as it is there.
+        (power(F.col("h.k_before")) * (power(F.col("k_before")) * F.col("start") + F.col("b_before")) + F.col("h.b_before")).alias("state"))
+    ema = power(F.col("n")) * (F.col("state") + alpha * F.col("scaled"))
+    return h.join(starts, [*SYMBOL_DAY, "hour"]).select(
+        "stock_symbol", "timestamp", "close", F.when(F.col("k_before") + F.col("n") > 0, ema).alias("ema"))
 
 
 def max_drawdown(history: DataFrame) -> DataFrame:

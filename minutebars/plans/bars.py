@@ -194,8 +194,7 @@ def bars_by_symbol_write(spark, data_dir):
     write_by_symbol(h, path)
     top = most_active_symbols(h, 1)
     stored = read_by_symbol(spark, path, HISTORY)
-    # The rewrite reads the store it replaces, so cut the lineage first.
-    write_by_symbol(stored.where(F.col("stock_symbol").isin(top)).checkpoint(), path)
+    write_by_symbol(stored.where(F.col("stock_symbol").isin(top)), path)
     return read_by_symbol(spark, path, HISTORY)
 
 

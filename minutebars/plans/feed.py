@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from minutebars.operators import feed
 from minutebars.plans.common import history, table
 from minutebars.session import work_dir
 from minutebars.sources.bar_store import read_by_symbol, write_by_symbol
+from minutebars.sources.keyed import PartTable
 
 FEED_BARS = T.StructType([
     T.StructField("stock_symbol", T.StringType()),
@@ -34,6 +36,12 @@ def feed_reply_status(spark, data_dir):
     return feed.reply_status(parsed_replies(spark, data_dir))
 
 
+def quarantine(parsed: DataFrame, path: str, run: int = 0) -> None:
+    """Store unusable replies and entries with their reasons; a repeated run replaces its own."""
+    for name, rows in (("replies", feed.rejected_replies(parsed)), ("entries", feed.rejected_entries(parsed))):
+        PartTable(parsed.sparkSession, f"{path}/{name}", rows.schema).replace(rows, F.lit(run), [str(run)])
+
+
 def ingest_replies(spark: SparkSession, replies: DataFrame, bars_path: str, quarantine_path: str) -> None:
     """Validate replies, quarantine the unusable, and store bars by symbol.
 
@@ -42,8 +50,7 @@ def ingest_replies(spark: SparkSession, replies: DataFrame, bars_path: str, quar
     """
     parsed = feed.parse_replies(replies).persist()
     try:
-        feed.rejected_replies(parsed).write.mode("overwrite").parquet(f"{quarantine_path}/replies")
-        feed.rejected_entries(parsed).write.mode("overwrite").parquet(f"{quarantine_path}/entries")
+        quarantine(parsed, quarantine_path)
         write_by_symbol(feed.ingest_bars(parsed), bars_path)
     finally:
         parsed.unpersist()

@@ -82,9 +82,12 @@ class PartTable:
 
         Returns the names of the parts written.
         """
-        version = f"rows/{uuid.uuid4().hex}"
         marked = rows.select(*self.schema.fieldNames(), part.cast("string").alias(PART))
-        marked = marked.repartitionByRange(PART, self.schema.fieldNames()[0])
+        marked = marked.repartitionByRange(PART, *self.schema.fieldNames()[:2])
+        return self._write(marked, touched)
+
+    def _write(self, marked: DataFrame, touched: Iterable[str] = ()) -> list[str]:
+        version = f"rows/{uuid.uuid4().hex}"
         marked.write.partitionBy(PART).parquet(f"{self.path}/{version}")
         folder, fs = self._at(version)
         names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
@@ -93,6 +96,14 @@ class PartTable:
         self._switch(parts | written)
         return list(written)
 
+    def files(self) -> dict[str, list[int]]:
+        """The sizes in bytes of each current part's data files."""
+        found = {}
+        for name, folder in self.parts().items():
+            path, fs = self._at(folder)
+            found[name] = [s.getLen() for s in fs.listStatus(path) if not s.getPath().getName().startswith(("_", "."))]
+        return found
+
     def _switch(self, parts: dict[str, str]) -> None:
         number = f"{int(self._last_list() or 0) + 1:012d}"
         draft, fs = self._at("lists", f".{number}-{uuid.uuid4().hex}")
@@ -141,6 +152,33 @@ class KeyedTable(PartTable):
             new, unique = self.read(touched).unionByName(new), False
         return self.replace(new if unique else latest_per_key(new, self.keys, self.order), self.part)
 
+    def compact(self, target_bytes: int = 128 << 20) -> dict[str, tuple[int, int]]:
+        """Join the small files of each part into files of about ``target_bytes``.
+
+        A part that fits the target gets one file.  Parts that already have as
+        few files as their size needs stay untouched, so a second run changes
+        nothing.  Returns the number of data files before and after of each
+        rewritten part.
+        """
+        before = self.files()
+        wanted = {n: max(1, -(-sum(sizes) // target_bytes)) for n, sizes in before.items()}
+        crowded = [n for n, sizes in before.items() if len(sizes) > wanted[n]]
+        if not crowded:
+            return {}
+        goal = self.spark.createDataFrame([(n, wanted[n]) for n in crowded], f"{PART} string, files long")
+        rows = self.read(crowded).withColumn(PART, self.part.cast("string")).join(F.broadcast(goal), PART)
+        cut = F.pmod(F.xxhash64(*self.keys), F.col("files"))
+        self._write(rows.withColumn("_cut", cut).repartition(PART, "_cut").drop("files", "_cut"))
+        after = self.files()
+        return {n: (len(before[n]), len(after[n])) for n in crowded}
+
+    def put(self, rows: DataFrame) -> list[str]:
+        """Store rows in place of those with the same keys; all others stay."""
+        new = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        touched = [r[0] for r in new.select(self.part.cast("string")).distinct().collect()]
+        both = self.read(touched).withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
+        return self.replace(latest_per_key(both, self.keys, ["_new"]), self.part)
+
 
 def lookup(probes: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each probe with the item stored under its exact key, and ``found``.

@@ -8,6 +8,7 @@ computing leaves the previously published files untouched.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -59,8 +60,8 @@ def read_bar_files(spark: SparkSession, paths: Sequence[str], fmt: str = "parque
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """A headed CSV folder (one file per task), replacing what was there."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """A new folder of headed CSV files, one per task."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -82,12 +83,13 @@ def publish_csv(spark: SparkSession, results: dict[str, DataFrame], output_dir:
     Every result is staged as one partition (one writer task) and checked to
     have produced exactly one data file before any published file is
     replaced.  A single file is a single writer by nature; results named in
-    ``split`` become a folder of sorted files written by many tasks.
+    ``split`` become a folder of sorted files written by many tasks.  What a
+    result replaces is kept below ``<output_dir>/.replaced``.
     """
-    staged = {}
+    staged, run = {}, uuid.uuid4().hex
     for name, df in results.items():
         _, keys = RESULTS[name]
-        folder = f"{staging_dir.rstrip('/')}/{name}"
+        folder = f"{staging_dir.rstrip('/')}/{run}/{name}"
         if name in split:
             write_csv(df.repartitionByRange(*keys).sortWithinPartitions(*keys), folder)
             staged[name] = _fs(spark, folder)[0]
@@ -104,7 +106,10 @@ def publish_csv(spark: SparkSession, results: dict[str, DataFrame], output_dir:
     for name, src in staged.items():
         target, _ = _fs(spark, f"{output_dir.rstrip('/')}/{name}.csv")
         if fs.exists(target):
-            fs.delete(target, True)
+            old, _ = _fs(spark, f"{output_dir.rstrip('/')}/.replaced/{run}/{name}.csv")
+            fs.mkdirs(old.getParent())
+            if not fs.rename(target, old):
+                raise RuntimeError(f"could not put the old {name} aside")
         if not fs.rename(src, target):
             raise RuntimeError(f"could not publish {name}")
         published[name] = target.toString()
@@ -124,4 +129,4 @@ def json_records(df: DataFrame) -> DataFrame:
 
 def export_json_lines(df: DataFrame, path: str) -> None:
     """Write a result's records as JSON lines (one file per task)."""
-    json_records(df).write.mode("overwrite").text(path)
+    json_records(df).write.text(path)
