@@ -9,6 +9,7 @@ most recently fetched download.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,6 +126,26 @@ def history_as_of(raw: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     return merge_history(raw.where(F.col("fetched_at") <= limit))
 
 
+def daily_changes(raw: DataFrame, since: dt.datetime | str) -> DataFrame:
+    """Daily results of each (symbol, date) that downloads after ``since`` changed.
+
+    A bar is added if no earlier download had it, and revised if any of its
+    values differs.  Both versions of every bar come from one grouping, the old
+    one over downloads fetched by ``since`` only.  Besides the new daily means and
+    volume, ``old_avg_close`` and ``old_total_volume`` tell what they replace.
+    """
+    known = F.col("fetched_at") <= F.lit(since).cast("timestamp")
+    bars = clean_bars(raw).where(F.col("timestamp").isNotNull()).groupBy("stock_symbol", "timestamp").agg(
+        F.max(winner_key()).alias("new"), F.max(F.when(known, winner_key())).alias("old"))
+    added = F.col("old").isNull()
+    same = reduce(Column.__and__, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in VALUE_COLUMNS])
+    days = bars.groupBy("stock_symbol", F.to_date("timestamp").alias("date")).agg(
+        F.count(F.when(added, 1)).alias("added_bars"), F.count(F.when(~added & ~same, 1)).alias("revised_bars"),
+        F.avg("old.close").alias("old_avg_close"), F.sum("old.volume").alias("old_total_volume"),
+        *[F.avg(f"new.{c}").alias(f"avg_{c}") for c in VALUE_COLUMNS[:4]], F.sum("new.volume").alias("total_volume"))
+    return days.where("added_bars + revised_bars > 0")
+
+
 def dedup_exact(raw: DataFrame) -> DataFrame:
     """Drop exact repeated rows, comparing every column (nulls equal)."""
     return raw.distinct()

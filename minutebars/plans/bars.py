@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebars.operators import fill, history as hist, quality, ranking, returns, rollups, running
+from minutebars.operators import fill, history as hist, quality, ranking, returns, rollups, running, trades
 from minutebars.plans.common import history, table
-from minutebars.schemas import HISTORY
+from minutebars.schemas import DAILY_AVG, DAILY_VOLUME, HISTORY
 from minutebars.session import work_dir
 from minutebars.sources.keyed import KeyedTable, bar_part
 
@@ -201,3 +201,28 @@ def bars_by_symbol_write(spark, data_dir):
 def intraday_volume_curve(spark, data_dir):
     """Average cumulative share of regular-session volume by minute of day, per symbol."""
     return rollups.intraday_volume_curve(history(spark, data_dir))
+
+
+def breakout_backtest(spark, data_dir, bars: int = 20):
+    """Every purchase of a breakout rule, and what it earned."""
+    return trades.breakout_trades(history(spark, data_dir), bars)
+
+
+def daily_results_refresh(spark: SparkSession, data_dir: str, since: str = AS_OF) -> DataFrame:
+    """Bring stored daily results up to date after new downloads.
+
+    The results stand as of ``since``; only the rows that later downloads touched
+    are computed again and replaced.  Returns these with their old and new values.
+    """
+    raw = table(spark, data_dir, "minute_bars")
+    root = work_dir(spark, "daily-results")
+    before = hist.history_as_of(raw, since)
+    stores = [KeyedTable(spark, f"{root}/{name}", schema, ["stock_symbol", "date"], [], bar_part("date"))
+              for name, schema in (("daily_avg", DAILY_AVG), ("daily_volume", DAILY_VOLUME))]
+    for store, compute in zip(stores, (rollups.daily_avg, rollups.daily_volume)):
+        store.ensure().replace(compute(before), store.part)
+    changes = hist.daily_changes(raw, since).checkpoint()
+    for store in stores:
+        store.put(changes)
+    return changes.select("stock_symbol", "date", "added_bars", "revised_bars", "old_avg_close", "avg_close",
+                          "old_total_volume", "total_volume")

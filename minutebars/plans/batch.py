@@ -8,14 +8,19 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebars.operators import compare, rollups, running
+from minutebars.operators import compare, feed, rollups, running
 from minutebars.operators.history import merge_history
+from minutebars.plans.bars import history_table
+from minutebars.plans.common import table
+from minutebars.plans.feed import quarantine
 from minutebars.schemas import CHART_PAIRS, RESULTS
 from minutebars.session import use_wall_clock, work_dir
 from minutebars.sources import results as io
 from minutebars.sources.tables import table_path
 
 RESULT_NAMES = list(RESULTS)
+# One row per bar: published as sorted part files by many tasks.
+LARGE_RESULTS = ["moving_avg_close"]
 
 
 def compute_results(history: DataFrame) -> dict[str, DataFrame]:
@@ -44,11 +49,16 @@ def run_bar_analytics(spark: SparkSession, inputs: Sequence[str], output_dir: st
     use_wall_clock(spark)
     raw = io.read_bar_files(spark, inputs, fmt, fetched_at)
     history = compare.filter_symbols(merge_history(raw), list(symbols) if symbols else None)
+    return publish_results(spark, history, output_dir, staging_dir, split_results)
+
+
+def publish_results(spark: SparkSession, history: DataFrame, output_dir: str, staging_dir: str | None = None,
+                    split_results: Sequence[str] = ()) -> dict[str, str]:
+    """Compute the four results of a history and publish them together."""
     history = history.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         staging = staging_dir or work_dir(spark, "publish-staging")
-        results = compute_results(history)
-        return io.publish_csv(spark, results, output_dir, staging, split_results)
+        return io.publish_csv(spark, compute_results(history), output_dir, staging, split_results)
     finally:
         history.unpersist()
 
@@ -70,14 +80,33 @@ def stack_results(tables: dict[str, DataFrame]) -> DataFrame:
 def bar_analytics_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job on the stored downloads and read back what it published."""
     out = work_dir(spark, "published")
-    run_bar_analytics(spark, [table_path(data_dir, "minute_bars")], out)
+    run_bar_analytics(spark, [table_path(data_dir, "minute_bars")], out, split_results=LARGE_RESULTS)
     return stack_results({n: io.read_result(spark, out, n) for n in RESULT_NAMES})
 
 
+def feed_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From feed replies to published results.
+
+    Bars of usable replies join the stored downloads in one history, as if
+    fetched when they were requested; the rest is kept in quarantine.
+    """
+    root = work_dir(spark, "feed-to-results")
+    store = history_table(spark, f"{root}/history").ensure()
+    store.upsert(merge_history(table(spark, data_dir, "minute_bars")), unique=True)
+    parsed = feed.parse_replies(table(spark, data_dir, "feed_replies")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine(parsed, f"{root}/quarantine")
+        store.upsert(feed.ingest_bars(parsed, "requested_at").withColumnRenamed("requested_at", "fetched_at"), unique=True)
+    finally:
+        parsed.unpersist()
+    publish_results(spark, store.read(), f"{root}/published", split_results=LARGE_RESULTS)
+    return stack_results({n: io.read_result(spark, f"{root}/published", n) for n in RESULT_NAMES})
+
+
 def results_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four results, read each with its schema, export JSON lines per result."""
     root = work_dir(spark, "json-export")
-    run_bar_analytics(spark, [table_path(data_dir, "minute_bars")], f"{root}/published")
+    run_bar_analytics(spark, [table_path(data_dir, "minute_bars")], f"{root}/published", split_results=LARGE_RESULTS)
     frames = []
     for name in RESULT_NAMES:
         io.export_json_lines(io.read_result(spark, f"{root}/published", name), f"{root}/json/{name}")
