@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutebars.schemas import RESULTS
-
 REGULAR_OPEN_MINUTE = 9 * 60 + 30   # 09:30, first minute of the regular session
 REGULAR_CLOSE_MINUTE = 16 * 60      # 16:00, first minute after it
 
@@ -52,12 +50,6 @@ def daily_volume(history: DataFrame) -> DataFrame:
     return with_date(history).groupBy("stock_symbol", "date").agg(F.sum("volume").alias("total_volume"))
 
 
-def sort_result(result: DataFrame, name: str) -> DataFrame:
-    """A published result in its order: symbol then time, nulls first."""
-    _, keys = RESULTS[name]
-    return result.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
-
-
 def _ohlcv(grouped_cols: list[str], df: DataFrame) -> DataFrame:
     """First open, highest high, lowest low, last close, volume and bar count.
 

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from minutebars.operators import compare, rollups
 from minutebars.plans.batch import RESULT_NAMES, compute_results
 from minutebars.plans.common import history
+from minutebars.session import checkpoint_root
 
 
 def chart_series(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
     """Per result and symbol, time-ordered label and value arrays."""
-    results = compute_results(history(spark, data_dir))
+    checkpoint_root(spark)
+    results = compute_results(history(spark, data_dir).checkpoint())  # merged once, read by all four
     out = None
     for name in RESULT_NAMES:
         s = compare.series_arrays(results[name], name, symbols)

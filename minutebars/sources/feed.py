@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 REPLY_SCHEMA = ("stock_symbol string, requested_at timestamp, outputsize string, "
                 "http_status int, payload string")
+REPLIES_HELD = 16  # replies a task keeps in memory before passing them on; one can hold a megabyte
 
 
 def fetch_replies(symbols: DataFrame, url_template: str, outputsize: str = "full",
@@ -54,16 +55,20 @@ def fetch_replies(symbols: DataFrame, url_template: str, outputsize: str = "full
             except (urllib.error.URLError, OSError, ValueError):
                 return None, None
 
+        columns = ["stock_symbol", "requested_at", "outputsize", "http_status", "payload"]
         key = os.environ.get(api_key_env, "") if api_key_env else ""
         for batch in batches:
             out = []
             for symbol in batch["stock_symbol"]:
+                if len(out) == REPLIES_HELD:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
                 url = url_template.format(symbol=urllib.parse.quote(str(symbol)), outputsize=outputsize,
                                           apikey=urllib.parse.quote(key))
                 asked = dt.datetime.now(dt.timezone.utc)
                 status, body = request(url)
                 out.append((symbol, pd.Timestamp(asked), outputsize, status, body))
-            yield pd.DataFrame(out, columns=["stock_symbol", "requested_at", "outputsize", "http_status", "payload"])
+            yield pd.DataFrame(out, columns=columns)
 
     replies = symbols.select("stock_symbol").repartition(partitions).mapInPandas(fetch, REPLY_SCHEMA)
     return replies.withColumn("reply_id", F.xxhash64("stock_symbol", "requested_at", "payload")).select(

@@ -14,23 +14,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table (``<data_dir>/<name>.parquet``) with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-
-
-def read_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "minute_bars")
-
-
-def read_feed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_replies")
-
-
-def read_symbol_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "symbol_list")
-
-
-def read_account_puts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "account_puts")
-
-
-def read_login_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "login_attempts")
