@@ -19,8 +19,13 @@ def drop_failing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    return keep_good(docs, fit_discriminant(docs, table(spark, data_dir, "labels")))
+    """Documents that the quality classifier accepts.
+
+    It learns from the stored documents: ``docs`` may come from a filter that
+    left hardly any bad ones.
+    """
+    model = fit_discriminant(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    return keep_good(docs, model)
 
 
 def row_key() -> Column:

@@ -12,9 +12,10 @@ from minutebars.llm import queries, stages
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
-    """Labels of a few made-up documents."""
+    """A few made-up documents and their labels."""
     path = str(tmp_path_factory.mktemp("tables"))
     spark.createDataFrame([(i, i % 2, 0) for i in range(1, 40)], "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
+    documents(spark).write.parquet(f"{path}/documents.parquet")
     return path
 
 
@@ -36,6 +37,13 @@ def test_stages_keep_the_columns(spark, folder, stage):
     assert stage(spark, docs.limit(0), folder).count() == 0
 
 
+def test_classifier_knows_bad_documents_that_are_gone(spark, folder):
+    docs = documents(spark)
+    left = docs.where("doc_id < 40 and (doc_id % 2 = 1 or doc_id = 2)")  # one bad document among good ones
+    got = {r.doc_id for r in stages.drop_low_quality(spark, left, folder).collect()}
+    assert got == set(range(1, 40, 2))
+
+
 def test_one_of_each_group_stays(spark, folder):
     docs = spark.createDataFrame([(3, "a b c d e f"), (2, "A b c d e f"), (2, "A b c d e f"), (9, "other words entirely, nothing shared here"),
                                   (None, None), (None, None)], "doc_id long, text string")
