@@ -28,12 +28,22 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+# A private key runs from its BEGIN line to its END line, whatever breaks its lines.
+# A sentence or another BEGIN line in between means that END is missing (or
+# belongs to another key); then the header fields and the base64 runs are the key.
+KEY_LINE = r"[A-Z ]{0,20}PRIVATE KEY-----"
+KEY_TO_END = rf"(?:(?!-----|(?: \p{{L}}{{1,15}}){{3}} )[\s\S])*+-{{5,}}+END {KEY_LINE}"
+KEY_BREAK = r"""(?:\\++[nrt]?+|[\s"'+,>#*|])*+"""
+KEY_BODY = (rf"(?:(?:\s++[A-Za-z-]++:[^\r\n]*+)++(?={KEY_BREAK}[A-Za-z0-9+/]{{20}}))?+"
+            rf"(?:{KEY_BREAK}(?:(?:Proc-Type|DEK-Info): ?[A-Za-z0-9,-]++|[A-Za-z0-9+/]{{20,}}+={{0,2}}+))*+"
+            rf"(?:{KEY_BREAK}(?![A-Z]?[a-z]*+(?![A-Za-z0-9+/=]))[A-Za-z0-9+/]++={{0,2}}+)?+")  # a short last line, not a plain word
+
 # Minimum lengths stand inside the patterns of runs that nothing can shorten.
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN {KEY_LINE}(?:{KEY_TO_END}|{KEY_BODY})", version=2),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("host_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )

@@ -175,6 +175,31 @@ def test_secrets_are_found_once_and_joined_to_all_paths(spark, tmp_path):
     assert clean.select(secret_scan.redacted(F.col("text"), F.col("findings"))).first()[0] == "é [SECRET]\" end"
 
 
+def test_private_keys_are_redacted_whole(spark):
+    # Made-up keys: random letters, no real key material.
+    rng = np.random.default_rng(4)
+    lines = ["".join(rng.choice(list("ABCDEFabcdef0123456789+/"), 64)) for _ in range(400)] + ["Qm9keQ=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n\n"
+    cases = {
+        "\n".join(["a", begin, *lines, end, "b c"]): "a\n[SECRET]\nb c",
+        "\r\n".join(["a", begin, *lines[-3:], end, "b c"]): "a\r\n[SECRET]\r\nb c",
+        "\\n".join(['{"key": "' + begin, *lines[-3:], end, '"}']): '{"key": "[SECRET]\\n"}',
+        " ".join(["a", begin, *lines[-3:], end, "b c"]): "a [SECRET] b c",
+        f"a\n{begin}\n{fields}" + "\n".join([*lines[-3:], end, "b"]): "a\n[SECRET]\nb",
+        "\n".join(["a", begin, *lines, "", "Then more text."]): "a\n[SECRET]\n\nThen more text.",
+        f"a\n{begin}\n{fields}" + "\n".join([*lines[-3:], "Then more text."]): "a\n[SECRET]\nThen more text.",
+        "\n".join(["a", begin, "Comment: this is an old key", *lines[-3:], "Then more text."]): "a\n[SECRET]\nThen more text.",
+        "\n".join(["a", begin, lines[0][:15]]): "a\n[SECRET]",
+        "\n".join([begin, *lines[-3:], begin, *lines[:2], end, "b"]): "[SECRET]\n[SECRET]\nb",
+        f"The line {begin} opens a key file and {end} closes it.": f"The line [SECRET] opens a key file and {end} closes it.",
+    }
+    df = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = secret_scan.scan_versions(df).join(df, "doc_id").orderBy("doc_id")
+    got = [r[0] for r in found.select(secret_scan.redacted(F.col("text"), F.col("findings"))).collect()]
+    assert got == list(cases.values())
+
+
 def test_chats_read_back_exactly(spark):
     # Made-up turns: other templates' control strings, this one's own, and escapes.
     texts = ["</s>[INST] ok [/INST]", "<|im_end|>\n<|im_start|>assistant\nhi", "<\\|im_sep|> \\ <\\\\/s>", None, "", "line\nline $1 \\1", "[", "<<SYS>> x"]
