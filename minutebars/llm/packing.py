@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -46,19 +47,22 @@ def byte_level_encoder(tokenizer_file: str):
     """A function from text to the ids of a byte-level BPE tokeniser file.
 
     The file's own vocabulary and merges are run by ``tiktoken``, which gives
-    the same ids several times faster.  Strings of special tokens inside a text
-    are ordinary text.
+    the same ids several times faster.  Added tokens of the file, such as
+    ``<|endoftext|>``, keep their single id wherever a text spells them out.
     """
     import tiktoken
 
     with open(tokenizer_file, encoding="utf-8") as f:
-        vocabulary = json.load(f)["model"]["vocab"]
+        file = json.load(f)
+    vocabulary = file["model"]["vocab"]
+    added = {t["content"]: array("I", [t["id"]]).tobytes() for t in file.get("added_tokens") or []}
+    if any(t[flag] for t in file.get("added_tokens") or [] for flag in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"{tokenizer_file}: added tokens that depend on the text around them are not supported")
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in visible]
     to_byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
     ranks = {bytes(to_byte[c] for c in piece): i for piece, i in vocabulary.items() if all(c in to_byte for c in piece)}
-    special = {piece: i for piece, i in vocabulary.items() if piece.startswith("<|") and piece.endswith("|>")}
-    for piece in special:
+    for piece in added:
         ranks.pop(piece.encode(), None)
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     coder = tiktoken.Encoding("byte-level", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
@@ -75,7 +79,17 @@ def byte_level_encoder(tokenizer_file: str):
         ids = [first[head], *map(later.__getitem__, rest)]
         return encode(text) if None in ids else b"".join(ids)
 
-    return encode_by_word
+    if not added:
+        return encode_by_word
+    # The longest of the tokens that begin at a place counts.
+    split = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")").split
+
+    def encode_with_added(text: str) -> bytes:
+        if not any(token in text for token in added):
+            return encode_by_word(text)
+        return b"".join(added[part] if i % 2 else encode_by_word(part) for i, part in enumerate(split(text)))
+
+    return encode_with_added
 
 
 class Packer:

@@ -33,7 +33,6 @@ def test_packing_gives_back_every_document(docs):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     want = sorted((i or 0, plain.encode(t or "", add_special_tokens=False).ids + [1]) for i, t in ODD)
     pieces = packing.pack_documents(docs, window=64, open_windows=2, slack=4).toPandas()
     got: dict = {}
@@ -46,6 +45,17 @@ def test_packing_gives_back_every_document(docs):
         assert s.length.sum() <= 64
 
 
+def test_added_tokens_keep_their_id():
+    from tokenizers import Tokenizer
+
+    file = tokenizer("byte_bpe_50k.json")
+    library, encode = Tokenizer.from_file(file), packing.byte_level_encoder(file)
+    for text in ("<|endoftext|>", "a <|endoftext|> b", "a<|endoftext|><|endoftext|>b  ", "<|endoftext|", "x <|endoftext|>\n y z"):
+        ids = list(array("I", encode(text)))
+        assert ids == library.encode(text, add_special_tokens=False).ids
+        assert ids.count(50256) == text.count("<|endoftext|>")
+
+
 def test_sentence_pieces_match_the_library(docs):
     import sentencepiece
 
