@@ -24,6 +24,11 @@ ASIDE_NAMES = {
     "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal",
     "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "promotion", "related", "replies",
     "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Words that may stand beside these in the whole name of such a part: related-posts, ad-slot-2.
+PART_WORDS = {
+    "area", "article", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "entry", "form", "google", "icons",
+    "inline", "js", "left", "links", "list", "page", "post", "posts", "right", "section", "site", "slot", "stories", "top", "unit", "wrapper"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ARTICLE_NAMES = {"articlebody"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -36,6 +41,7 @@ TEXT_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figu
 HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>|<[a-zA-Z!?/][^<>]*\Z")
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+ID = re.compile(r"""\bid\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
 @dataclass
@@ -54,6 +60,19 @@ def named(attributes: str) -> set[str]:
     return set(re.split(r"[\s_-]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", found).lower())) | set(found.lower().split())
 
 
+def named_aside(tag: str, attributes: str) -> bool:
+    """Whether an element inside an article is marked as no part of it.
+
+    That takes a whole name: ``related-posts``, but not ``related-work``.  Ids of
+    headings repeat their text, so they say nothing.
+    """
+    if tag in HEADINGS:
+        attributes = ID.sub("", attributes)
+    names = " ".join("".join(m) for m in NAMES.findall(attributes)).split()
+    words = [re.split(r"[_-]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", n).lower()) for n in names]
+    return any(ASIDE_NAMES & set(w) and all(x in ASIDE_NAMES or x in PART_WORDS or x.isdigit() or not x for x in w) for w in words)
+
+
 def blocks(page: str) -> Iterator[Block]:
     """The page's text blocks outside the parts that never belong to an article."""
     page = HIDDEN.sub(" ", page)
@@ -93,7 +112,8 @@ def blocks(page: str) -> Iterator[Block]:
                 (inner if name in INLINE else tags).append("/" + name)
             continue
         names = named(attributes) if attributes else set()
-        is_aside = name in ASIDE or (bool(names & ASIDE_NAMES) and name not in ("html", "body", "main", "article"))
+        marked = bool(names & ASIDE_NAMES) and (not article or named_aside(name, attributes))
+        is_aside = name in ASIDE or (marked and name not in ("html", "body", "main", "article"))
         is_aside = is_aside or (name == "header" and not article)
         is_article = name == "article" or bool(names & ARTICLE_NAMES)
         if name in VOID or attributes.endswith("/") and name in INLINE:

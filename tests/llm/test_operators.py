@@ -236,3 +236,13 @@ def test_main_text_of_pages(spark):
     got = {r.page_id: r for r in html_text.extract_text(rows, html_text.learn_tag_costs(rows), ["page_id"]).collect()}
     assert [got[i].text for i in (2, 3, 4, 5)] == ["", "", "", "<p> plain"]
     assert got[1].n_chars == len(got[1].text)
+
+
+def test_only_whole_names_mark_asides_inside_articles():
+    body = " ".join(["word"] * 40)
+    kept = ['section id="related-work"', 'h2 id="search-methods"', 'div class="social-policy"', 'h2 id="search"', 'section id="notice-periods"']
+    gone = ['div class="related-posts"', 'div class="ad"', 'div id="ad-slot-2"', 'section id="comments"', 'div class="post-share wide"', 'div class=cookieNotice']
+    for tag in kept + gone:
+        page = f"<article><p>{body}</p><{tag}>Inside</{tag.split()[0]}><p>{body}</p></article>"
+        want = [body, "Inside", body] if tag in kept else [body, body]
+        assert html_text.main_text(page, html_text.TagCosts()).split("\n\n") == want, tag
