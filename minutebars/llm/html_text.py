@@ -30,6 +30,15 @@ PART_WORDS = {
     "inline", "js", "left", "links", "list", "page", "post", "posts", "right", "section", "site", "slot", "stories", "top", "unit", "wrapper"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ARTICLE_NAMES = {"articlebody"}
+# End tags may be left out: these start tags end the open elements named, up to a list or table around them.
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th", "caption"}}
+ENDS |= dict.fromkeys(("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot", "tr", "td", "th", "caption"})
+LISTS = {"ul", "ol", "menu", "dl", "table"}
+# These end an open paragraph, up to a cell or button around them.
+ENDS_P = HEADINGS | LISTS | set(ENDS) | {
+    "address", "article", "aside", "blockquote", "center", "details", "dialog", "dir", "div", "fieldset", "figcaption", "figure", "footer",
+    "form", "header", "hgroup", "hr", "main", "nav", "p", "pre", "search", "section", "summary"}
+CELLS = {"td", "th", "caption", "table", "button"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "ruby", "rb", "rp", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
@@ -73,6 +82,18 @@ def named_aside(tag: str, attributes: str) -> bool:
     return any(ASIDE_NAMES & set(w) and all(x in ASIDE_NAMES or x in PART_WORDS or x.isdigit() or not x for x in w) for w in words)
 
 
+def still_open(open_: list[tuple[str, bool, bool]], tag: str) -> int:
+    """How many of the open elements stay open when ``tag`` starts."""
+    keep = len(open_)
+    for ends, around in ((ENDS.get(tag), LISTS), ({"p"} if tag in ENDS_P else None, CELLS)):
+        for i in range(keep - 1, -1, -1) if ends else ():
+            if open_[i][0] in ends:
+                keep = i
+            elif open_[i][0] in around:
+                break
+    return keep
+
+
 def blocks(page: str) -> Iterator[Block]:
     """The page's text blocks outside the parts that never belong to an article."""
     page = HIDDEN.sub(" ", page)
@@ -111,6 +132,9 @@ def blocks(page: str) -> Iterator[Block]:
             if not was:
                 (inner if name in INLINE else tags).append("/" + name)
             continue
+        if name not in INLINE and (keep := still_open(open_, name)) < len(open_):
+            del open_[keep:]
+            aside, article = open_[-1][1:] if open_ else (False, False)
         names = named(attributes) if attributes else set()
         marked = bool(names & ASIDE_NAMES) and (not article or named_aside(name, attributes))
         is_aside = name in ASIDE or (marked and name not in ("html", "body", "main", "article"))

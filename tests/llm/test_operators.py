@@ -246,3 +246,15 @@ def test_only_whole_names_mark_asides_inside_articles():
         page = f"<article><p>{body}</p><{tag}>Inside</{tag.split()[0]}><p>{body}</p></article>"
         want = [body, "Inside", body] if tag in kept else [body, body]
         assert html_text.main_text(page, html_text.TagCosts()).split("\n\n") == want, tag
+
+
+def test_end_tags_may_be_left_out():
+    body = " ".join(["word"] * 40)
+    pages = [
+        f"<article><p>{body}<p class=notice>Gone<p>{body}<h2>Next</h2><p>{body}</article>",
+        f"<article><p>{body}<ul><li class=ad>Gone<ul><li>Gone</ul><li>{body}</ul><h2>Next</h2>{body}</article>",
+        f"<article><p>{body}<dl><dt class=ad>Gone<dd>{body}</dl><h2>Next</h2>{body}</article>",
+        f"<article><p>{body}<table><tr class=ad><td>Gone<td>Gone<tr><td class=ad>Gone<td>{body}</table><h2>Next</h2>{body}</article>",
+    ]
+    for page in pages:
+        assert html_text.main_text(page, html_text.TagCosts()).split("\n\n") == [body, body, "Next", body], page
