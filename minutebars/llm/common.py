@@ -31,3 +31,18 @@ def spread_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     do not depend on how it is stored.
     """
     return df.orderBy(F.xxhash64(F.lit("sample"), F.col(key)), key).limit(rows)
+
+
+def join_each(rows: DataFrame, lookup: DataFrame, key: str, count: str = "n", hot: int = 1000) -> DataFrame:
+    """``rows`` joined with ``lookup``, which has one row per key and says in
+    ``count`` how many of ``rows`` hold it.
+
+    Keys with more than one in ``hot`` of these rows are looked up in a broadcast
+    table, which therefore has fewer than ``hot`` entries; so no task gets all rows
+    of such a key.  Both tables are read more than once and should be stored.
+    """
+    total = lookup.agg(F.sum(count)).first()[0] or 0
+    frequent = F.col(count) * hot > total
+    often = F.broadcast(lookup.where(frequent))
+    seldom = rows.join(often.select(key), key, "left_anti").join(lookup.where(~frequent), key)
+    return rows.join(often, key).unionByName(seldom)

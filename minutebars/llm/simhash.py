@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutebars.llm.common import stored
+from minutebars.llm.common import join_each, stored
 from minutebars.llm.components import connected_components
 
 SEED = 42
@@ -155,11 +155,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     a null id are kept; their component is null if nothing in it has an id.
     """
     rows = stored(with_fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    nodes = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
+    nodes = stored(rows.groupBy("fingerprint").agg(F.min("id").alias("first_id"), F.count("*").alias("n")), "distinct-fingerprints")
     groups = connected_components(near_links(nodes.select("fingerprint"), distance, segments))
-    linked = nodes.join(groups, nodes["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = linked.join(smallest, "component").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select(
+    linked = stored(nodes.join(groups, nodes["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "n", "first_id", F.coalesce("component", "fingerprint").alias("component")), "components")
+    smallest = stored(linked.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("members")), "smallest-ids")
+    named = stored(join_each(linked, smallest, "component", "members").select("fingerprint", "n", "component_id"), "named-fingerprints")
+    return join_each(rows, named, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
