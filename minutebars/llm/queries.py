@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from minutebars.llm.common import table
 from minutebars.llm.discriminant import fit_discriminant, score_quality
+from minutebars.llm.filter_audit import audit_documents
 from minutebars.llm.html_text import extract_text, learn_tag_costs
 from minutebars.llm.packing import pack_documents
+from minutebars.llm.phrases import collocations
 from minutebars.llm.rules import COUNTS, apply_rules, fit_forest
 from minutebars.llm.secret_scan import scan_versions
 from minutebars.llm.sentence_pieces import encode_texts
 from minutebars.llm.sharding import assign_shards
 from minutebars.llm.simhash import near_duplicates
 from minutebars.llm.top_scores import top_scores
+from minutebars.llm.vector_duplicates import vector_duplicates
 
 FOLDS, HELD_OUT = 3, 1
 BASE_KINDS = ("assign", "access", "hex")
@@ -82,3 +85,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS],
         F.sha2(F.array_join(F.transform(of(*BASE_KINDS), label), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("findings", label), ",").alias("spans"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every stored vector."""
+    return vector_duplicates(table(spark, data_dir, "embeddings"))
+
+
+def filter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove in every order, per language."""
+    return audit_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations(table(spark, data_dir, "documents"))
