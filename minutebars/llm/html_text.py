@@ -11,11 +11,12 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from minutebars.llm.common import spread_sample
 
 # Elements whose content is code, data or a control, not text.
-RAW = "script|style|noscript|template|svg|iframe|object|canvas|textarea|select|title|math"
+RAW = "script|style|noscript|template|svg|iframe|object|canvas|textarea|select|title|annotation-xml|annotation"
 # Elements around an article that are never part of it.
 ASIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "head"}
 # Words in class, id and role attributes that mark such parts.
@@ -42,12 +43,15 @@ CELLS = {"td", "th", "caption", "table", "button"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "ruby", "rb", "rp", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
-          "tt", "u", "var", "wbr"}
+          "tt", "u", "var", "wbr",
+          # Parts of formulas.
+          "math", "menclose", "merror", "mfrac", "mi", "mmultiscripts", "mn", "mo", "mover", "mpadded", "mphantom", "mroot", "mrow", "ms",
+          "mspace", "msqrt", "mstyle", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics"}
 
 # Tags that mostly shape running text.
 TEXT_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figure", "figcaption", "article", "main"} | INLINE - {"a", "label"}
 
-HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>|<[a-zA-Z!?/][^<>]*\Z")
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 ID = re.compile(r"""\bid\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -82,27 +86,65 @@ def named_aside(tag: str, attributes: str) -> bool:
     return any(ASIDE_NAMES & set(w) and all(x in ASIDE_NAMES or x in PART_WORDS or x.isdigit() or not x for x in w) for w in words)
 
 
-def still_open(open_: list[tuple[str, bool, bool]], tag: str) -> int:
+@dataclass
+class Element:
+    """An open element, and what shows whether it holds the article."""
+
+    name: str
+    aside: bool = False
+    article: bool = False
+    at: int = -1  # where it starts in the page, if its own tag or names mark it
+    whole_name: bool = False
+    text_before: int = 0
+    articles_before: int = 0
+
+
+def still_open(open_: list[Element], tag: str) -> int:
     """How many of the open elements stay open when ``tag`` starts."""
     keep = len(open_)
     for ends, around in ((ENDS.get(tag), LISTS), ({"p"} if tag in ENDS_P else None, CELLS)):
         for i in range(keep - 1, -1, -1) if ends else ():
-            if open_[i][0] in ends:
+            if open_[i].name in ends:
                 keep = i
-            elif open_[i][0] in around:
+            elif open_[i].name in around:
                 break
     return keep
 
 
-def blocks(page: str) -> Iterator[Block]:
-    """The page's text blocks outside the parts that never belong to an article."""
+def blocks(page: str) -> list[Block]:
+    """The page's text blocks outside the parts that never belong to an article.
+
+    An element that is marked as such a part may still wrap the article, as a
+    ``div`` of class ``has-sidebar`` or a form around the whole page do.
+    """
     page = HIDDEN.sub(" ", page)
-    open_: list[tuple[str, bool, bool]] = []  # name, aside, article
+    wrappers: set[int] = set()
+    found = list(outer_blocks(page, wrappers))
+    return list(outer_blocks(page, wrappers)) if wrappers else found
+
+
+def outer_blocks(page: str, wrappers: set[int]) -> Iterator[Block]:
+    """Text blocks outside marked elements, except those that start in
+    ``wrappers``.  If that is empty, it gets the starts of all marked elements that
+    hold the article.
+
+    They hold all the page's ``article`` and ``main`` elements, or more than half of
+    its text.  If the whole name or the tag says what the element is, it takes both.
+    """
+    known = set(wrappers)
+    open_: list[Element] = []
+    marked_parts: list[tuple[int, bool, int, int]] = []  # start, whole name, text, articles
     aside = article = False
     pieces: list[str] = []
     tags: list[str] = []
     inner: list[str] = []
-    last = 0
+    last = text_read = articles = 0
+
+    def leave(keep: int) -> None:
+        for e in open_[keep:]:
+            if e.at >= 0:
+                marked_parts.append((e.at, e.whole_name, text_read - e.text_before, articles - e.articles_before))
+        del open_[keep:]
 
     def finish() -> Iterator[Block]:
         text = " ".join("".join(pieces).split())
@@ -115,6 +157,7 @@ def blocks(page: str) -> Iterator[Block]:
     for m in TAG.finditer(page):
         if not aside:
             pieces.append(html.unescape(page[last:m.start()]))
+        text_read += m.start() - last
         last = m.end()
         close, name, attributes = (m[1], m[2], m[3]) if m[2] else (m[4], m[5], m[6])
         if not name:
@@ -125,34 +168,43 @@ def blocks(page: str) -> Iterator[Block]:
         elif name == "br":
             pieces.append(" ")
         if close:
-            if any(name == o[0] for o in open_):
-                while open_.pop()[0] != name:
-                    pass
-            was, aside, article = aside, *(open_[-1][1:] if open_ else (False, False))
+            if any(name == e.name for e in open_):
+                leave(max(i for i, e in enumerate(open_) if e.name == name))
+            was, aside, article = aside, *((open_[-1].aside, open_[-1].article) if open_ else (False, False))
             if not was:
                 (inner if name in INLINE else tags).append("/" + name)
             continue
         if name not in INLINE and (keep := still_open(open_, name)) < len(open_):
-            del open_[keep:]
-            aside, article = open_[-1][1:] if open_ else (False, False)
-        names = named(attributes) if attributes else set()
-        marked = bool(names & ASIDE_NAMES) and (not article or named_aside(name, attributes))
-        is_aside = name in ASIDE or (marked and name not in ("html", "body", "main", "article"))
-        is_aside = is_aside or (name == "header" and not article)
-        is_article = name == "article" or bool(names & ARTICLE_NAMES)
+            leave(keep)
+            aside, article = (open_[-1].aside, open_[-1].article) if open_ else (False, False)
         if name in VOID or attributes.endswith("/") and name in INLINE:
             if not aside:
                 (inner if name in INLINE else tags).append(name)
             continue
+        names = named(attributes) if attributes else set()
+        whole = bool(names & ASIDE_NAMES) and named_aside(name, attributes)
+        marked = bool(names & ASIDE_NAMES) and (not article or whole) and name not in ("html", "body", "main", "article")
+        marked = marked or name in ASIDE or name == "header" and not article
+        is_aside = marked and m.start() not in known
+        is_article = name == "article" or bool(names & ARTICLE_NAMES)
+        articles += (is_article or name == "main") and not names & ASIDE_NAMES
         if is_aside and not aside:
             yield from finish()
         elif not aside:
             (inner if name in INLINE else tags).append(name)
-        open_.append((name, aside or is_aside, article or is_article))
+        open_.append(Element(name, aside or is_aside, article or is_article, m.start() if is_aside else -1,
+                             whole or name in ASIDE and name != "form", text_read, articles))
         aside, article = aside or is_aside, article or is_article
     if not aside:
         pieces.append(html.unescape(page[last:]))
         yield from finish()
+    text_read += len(page) - last
+    leave(0)
+    if not known:
+        for start, whole, text, held in marked_parts:
+            most, all_held = 2 * text > text_read, 0 < held == articles
+            if (most and all_held) if whole else (most or all_held):
+                wrappers.add(start)
 
 
 @dataclass
@@ -177,16 +229,18 @@ class TagCosts:
 def main_text(page: str, costs: TagCosts) -> str:
     """The blocks of the contiguous region with the highest score.
 
-    Words score one each, tags their cost below zero.  One pass keeps the best
-    region that ends here and the best so far.
+    Words score one each, tags their cost below zero; tags inside a labelled article
+    cost nothing.  One pass keeps the best region that ends here and the best so far.
     """
-    found = list(blocks(page))
+    found = blocks(page)
     best, best_region, score, start = 0.0, (0, 0), 0.0, 0
+    inside = False
     for i, block in enumerate(found):
-        score -= sum(map(costs.cost, block.tags))
+        score -= 0 if inside and block.article else sum(map(costs.cost, block.tags))
         if score <= 0:
             score, start = 0.0, i
-        score += block.words - sum(map(costs.cost, block.inner))
+        score += block.words - (0 if block.article else sum(map(costs.cost, block.inner)))
+        inside = block.article
         if score >= best:
             best, best_region = score, (start, i + 1)
     return "\n\n".join(b.text for b in found[slice(*best_region)])
@@ -225,10 +279,11 @@ def extract_text(pages: DataFrame, costs: TagCosts, keep: list[str], html_col: s
     Menus, headers, footers, sidebars, notices, adverts, forms, code and reader
     comments go first; of the rest the best region stays.  White space inside a
     block is one space, and two newlines join blocks.  Null, empty and wordless
-    pages have an empty text.
+    pages have an empty text.  Repeated rows are each read.
     """
-    rows = pages.select(*keep, F.col(html_col).cast("string").alias("page to read"))
-    schema = rows.drop("page to read").withColumns({"text": F.lit(""), "n_chars": F.lit(0).cast("long")}).schema
+    # Kept columns go under numbers, so their names can't clash with the results'.
+    rows = pages.select(*[F.col(c).alias(f"kept {i}") for i, c in enumerate(keep)], F.col(html_col).cast("string").alias("page to read"))
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
 
     from pyspark.sql.pandas.types import to_arrow_schema
     arrow = to_arrow_schema(schema)
@@ -240,7 +295,7 @@ def extract_text(pages: DataFrame, costs: TagCosts, keep: list[str], html_col: s
                 texts = [main_text(page or "", costs) for page in some.column(some.num_columns - 1).to_pylist()]
                 columns = [some.column(c) for c in range(some.num_columns - 1)]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(texts, arrow.field("text").type), pa.array(map(len, texts), pa.int64(), size=len(texts))],
+                    [*columns, pa.array(texts, arrow.types[-2]), pa.array(map(len, texts), pa.int64(), size=len(texts))],
                     schema=arrow)
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema).toDF(*keep, "text", "n_chars")
