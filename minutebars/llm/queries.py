@@ -76,9 +76,12 @@ def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document: counts by kind, and all spans."""
-    found = scan_versions(table(spark, data_dir, "documents"))
+def secret_spans(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document: counts by kind, and all spans.
+
+    With a ``ledger`` folder, a later run scans only texts and rules new to it.
+    """
+    found = scan_versions(table(spark, data_dir, "documents"), ledger)
     label = lambda f: F.concat_ws(":", f["kind"], f["start"].cast("string"), f["end"].cast("string"))
     of = lambda *kinds: F.filter("findings", lambda f: f["kind"].isin(*kinds))
     return found.select(

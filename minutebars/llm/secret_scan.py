@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,28 +47,36 @@ RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("host_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
+PIECE = 4096  # characters of a text that are redacted at a time
 SPAN = "struct<rule:string,start:bigint,end:bigint>"
 
 
-def spans(text: Column, rule: Rule) -> Column:
-    """The rule's matches, left to right, as character spans (end exclusive).
-
-    The texts between matches and the matches themselves take turns, so their
-    lengths add up to the positions.
-    """
+def match_lengths(text: Column, rule: Rule, number: int) -> Column:
+    """Per match of the rule, left to right: the lengths of the text before it (since
+    the last match) and of the match, and whether it counts.  A last entry may hold
+    the rest of the text."""
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, 0).alias("hit"),
                          F.regexp_extract_all(text, pattern, rule.group).alias("value"))
+    lengths = F.transform(parts, lambda p: F.struct(
+        F.lit(number).alias("rule"), F.length(p["gap"]).cast("long").alias("gap"), F.coalesce(F.length(p["hit"]), F.lit(0)).cast("long").alias("hit"),
+        F.coalesce(F.length(p["value"]) >= rule.least, F.lit(False)).alias("counts")))
+    return F.when(text.rlike(rule.pattern), lengths)
 
-    def step(acc: Column, part: Column) -> Column:
-        start = acc["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
-        span = F.array(F.struct(F.lit(rule.key).alias("rule"), start.alias("start"), end.alias("end")))
-        found = F.when(F.length(part["value"]) >= rule.least, F.concat(acc["found"], span)).otherwise(acc["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
 
-    first = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(parts, first, step, lambda acc: acc["found"])).otherwise(first["found"])
+def scanned_texts(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """``blob``, ``scanned`` and ``findings`` of texts with the rules ``todo``.
+
+    Matches become rows, and running sums of their lengths give the positions, so
+    the work grows with the number of matches.
+    """
+    found = [F.coalesce(F.when(F.array_contains("todo", r.key), match_lengths(F.col("text"), r, i)), F.array()) for i, r in enumerate(rules)]
+    matches = texts.select("blob", "todo", F.posexplode_outer(F.concat(*found)).alias("at", "m")).repartition("blob")
+    so_far = Window.partitionBy("blob", "m.rule").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    placed = matches.withColumn("end", F.sum(F.col("m.gap") + F.col("m.hit")).over(so_far))
+    key = F.element_at(F.array(*[F.lit(r.key) for r in rules]), F.col("m.rule") + 1)
+    span = F.when(F.col("m.counts"), F.struct(key.alias("rule"), (F.col("end") - F.col("m.hit")).alias("start"), F.col("end").alias("end")))
+    return placed.groupBy("blob").agg(F.first("todo").alias("scanned"), F.collect_list(span).cast(f"array<{SPAN}>").alias("findings"))
 
 
 def scan_versions(versions: DataFrame, ledger: str | None = None, rules: tuple[Rule, ...] = RULES,
@@ -103,9 +111,7 @@ def scan_versions(versions: DataFrame, ledger: str | None = None, rules: tuple[R
     # One holder's text stands for the content; a struct also matches a null path.
     held = texts.select(F.struct("path").alias("holder"), "blob", "text")
     scan = held.join(unseen.hint("shuffle_hash"), ["blob", "holder"])
-    found = F.concat(*[F.when(F.array_contains("todo", r.key), spans(F.col("text"), r))
-                       .otherwise(F.array().cast(f"array<{SPAN}>")) for r in rules])
-    scan.select("blob", F.col("todo").alias("scanned"), found.alias("findings")).write.mode("append").parquet(ledger)
+    scanned_texts(scan, rules).write.mode("append").parquet(ledger)
 
     # Rows that repeat a path and its text are scanned together: count spans once.
     order = F.array_position(keys, F.col("f.rule"))
@@ -119,14 +125,37 @@ def scan_versions(versions: DataFrame, ledger: str | None = None, rules: tuple[R
         F.col("path").alias(path_col), "blob", F.coalesce(findings, none).alias("findings"))
 
 
-def redacted(text: Column, findings: Column, mark: str = "[SECRET]") -> Column:
-    """``text`` with every finding, or run of overlapping ones, replaced by ``mark``."""
-    first = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+def redacted(rows: DataFrame, text_col: str, findings_col: str, mark: str = "[SECRET]") -> DataFrame:
+    """``rows`` with ``mark`` in place of every finding, or run of overlapping ones.
 
-    def step(acc: Column, f: Column) -> Column:
-        gap = F.substring(text, (acc["at"] + 1).cast("int"), (f["start"] - acc["at"]).cast("int"))
-        return F.struct(F.greatest(acc["at"], f["end"]).alias("at"),
-                        F.when(f["start"] >= acc["at"], F.concat(acc["out"], gap, F.lit(mark))).otherwise(acc["out"]).alias("out"))
+    Texts with findings are cut into short pieces, each with its own findings, and
+    put together again; so a text may hold any number of them.  Rows without
+    findings stay as they are.
+    """
+    rows = stored(rows.withColumn("row number", F.monotonically_increasing_id()), "texts-to-redact")
+    some = F.coalesce(F.size(findings_col) > 0, F.lit(False))
+    hit = rows.where(some)
+    pieces = hit.select("row number", F.posexplode(F.regexp_extract_all(text_col, F.lit(rf"(?s).{{1,{PIECE}}}"), F.lit(0))).alias("piece", "text of piece"))
+
+    span = hit.select("row number", F.explode(findings_col).alias("f")).select(
+        "row number", "f.start", "f.end", F.explode(F.sequence(F.expr(f"f.start div {PIECE}"), F.expr(f"(f.end - 1) div {PIECE}"))).alias("piece"))
+    first = F.col("piece") * PIECE
+    # At equal starts, findings that go on from the piece before come first: their mark stands there.
+    inside = F.struct(F.greatest(F.col("start") - first, F.lit(0)).alias("start"), (F.col("start") >= first).alias("opens"), (F.col("end") - first).alias("end"))
+    spans = span.groupBy("row number", F.col("piece").cast("int").alias("piece")).agg(F.array_sort(F.collect_list(inside)).alias("spans"))
 
-    rest = lambda acc: F.concat(acc["out"], F.substring(text, (acc["at"] + 1).cast("int"), F.lit(2**31 - 1)))
-    return F.when(F.size(findings) > 0, F.aggregate(findings, first, step, rest)).otherwise(text)
+    text = F.col("text of piece")
+    cut = lambda start, length: F.substring(text, (start + 1).cast("int"), length.cast("int"))
+
+    def step(acc: Column, f: Column) -> Column:
+        new = F.concat(acc["out"], cut(acc["at"], F.greatest(f["start"] - acc["at"], F.lit(0))),
+                       F.when(f["opens"] & (f["start"] >= acc["at"]), F.lit(mark)).otherwise(F.lit("")))
+        return F.struct(F.greatest(acc["at"], f["end"]).alias("at"), new.alias("out"))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    clean = F.aggregate("spans", start, step, lambda acc: F.concat(acc["out"], cut(acc["at"], F.lit(PIECE))))
+    parts = pieces.join(spans, ["row number", "piece"], "left").select(
+        "row number", F.struct("piece", F.when(F.col("spans").isNull(), text).otherwise(clean).alias("text")).alias("p"))
+    whole = parts.groupBy("row number").agg(F.array_join(F.transform(F.array_sort(F.collect_list("p")), lambda p: p["text"]), "").alias("redacted text"))
+    done = hit.join(whole, "row number").withColumn(text_col, F.col("redacted text")).drop("redacted text")
+    return rows.where(~some).unionByName(done).drop("row number")

@@ -43,14 +43,19 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return kept.dropDuplicates(["row key"]).select(docs.columns)
 
 
-def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with a mark in place of every secret."""
+def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """All documents, with a mark in place of every secret.
+
+    A column ``n_chars``, if there is one, follows the text.  ``ledger`` names a
+    folder that spares later runs the texts scanned by this one.
+    """
     keyed = docs.withColumn("row key", row_key())
-    found = scan_versions(keyed, path_col="row key").where(F.size("findings") > 0).select("row key", F.col("findings").alias("row findings"))
+    found = scan_versions(keyed, ledger, path_col="row key").where(F.size("findings") > 0).select("row key", F.col("findings").alias("row findings"))
     marked = keyed.join(found.dropDuplicates(["row key"]).hint("shuffle_hash"), "row key", "left")
-    clean = marked.withColumn("text", F.when(F.col("row findings").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("row findings"))))
-    changed = F.col("row findings").isNotNull()
-    return clean.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
+    clean = redacted(marked.drop("row key"), "text", "row findings")
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.when(F.col("row findings").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
+    return clean.select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -182,7 +182,7 @@ def test_secrets_are_found_once_and_joined_to_all_paths(spark, tmp_path):
     assert [f.kind for f in again.findings] == ["assign"]
     assert spark.read.parquet(ledger).where("scanned = array('hex@2')").count() == 1
     clean = secret_scan.scan_versions(df, ledger).join(df.dropDuplicates(), "doc_id").where("doc_id = 'a'")
-    assert clean.select(secret_scan.redacted(F.col("text"), F.col("findings"))).first()[0] == "é [SECRET]\" end"
+    assert secret_scan.redacted(clean, "text", "findings").first()["text"] == "é [SECRET]\" end"
 
 
 def test_private_keys_are_redacted_whole(spark):
@@ -205,8 +205,8 @@ def test_private_keys_are_redacted_whole(spark):
         f"The line {begin} opens a key file and {end} closes it.": f"The line [SECRET] opens a key file and {end} closes it.",
     }
     df = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
-    found = secret_scan.scan_versions(df).join(df, "doc_id").orderBy("doc_id")
-    got = [r[0] for r in found.select(secret_scan.redacted(F.col("text"), F.col("findings"))).collect()]
+    found = secret_scan.scan_versions(df).join(df, "doc_id")
+    got = [r["text"] for r in secret_scan.redacted(found, "text", "findings").orderBy("doc_id").collect()]
     assert got == list(cases.values())
 
 
