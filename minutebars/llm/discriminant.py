@@ -82,7 +82,7 @@ def calibrate(margin: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
 
 @dataclass
 class Constant:
-    """Where the labels hold fewer than two classes: the share of class 1."""
+    """Where a class has no labelled document: the share of class 1."""
 
     share: float
 
@@ -107,14 +107,17 @@ def fit_discriminant(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
 
 def fit_rows(x: np.ndarray, y: np.ndarray) -> Discriminant | Constant:
-    if min((y == 0).sum(), (y == 1).sum()) < 4:
+    fewest = min((y == 0).sum(), (y == 1).sum())
+    if not fewest:
         return Constant(float(y.mean()) if len(y) else 0.5)
-    half = np.arange(len(y)) % 2 == 0
+    half = np.arange(len(y)) % 2 == 0  # rows are sorted by label
 
     def judged(shrinkage: float) -> tuple[float, float, float]:
         margin = np.empty(len(y))
         for part in (half, ~half):
-            margin[~part] = Discriminant.fit(x[part], y[part], shrinkage).margin(x[~part])
+            # A class of one row can't be halved: then the model of all rows judges them.
+            learned = part if fewest > 1 else np.ones(len(y), bool)
+            margin[~part] = Discriminant.fit(x[learned], y[learned], shrinkage).margin(x[~part])
         return calibrate(margin, y)
 
     found = {s: judged(s) for s in SHRINKAGES}

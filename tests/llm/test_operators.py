@@ -111,7 +111,7 @@ def test_rule_counts():
 def test_forest_sets_odd_rows_apart():
     rng = np.random.default_rng(1)
     x = np.r_[rng.normal(0, 0.1, (500, 3)), rng.normal(3, 1, (20, 3))]
-    forest = rules.Forest.grow(x, 50, 128, 0)
+    forest = rules.Forest.grow(x, x[:500], 50, 128, 0)
     a = forest.anomaly(x)
     assert a[500:].min() > np.quantile(a[:500], 0.9)
     limit = rules.best_limit(a, np.arange(len(x)) < 500)
