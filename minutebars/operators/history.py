@@ -130,12 +130,15 @@ def daily_changes(raw: DataFrame, since: dt.datetime | str) -> DataFrame:
     """Daily results of each (symbol, date) that downloads after ``since`` changed.
 
     A bar is added if no earlier download had it, and revised if any of its
-    values differs.  Both versions of every bar come from one grouping, the old
-    one over downloads fetched by ``since`` only.  Besides the new daily means and
+    values differs.  Only days that a later download mentions are compared.  Both
+    versions of their bars come from one grouping, the old one over downloads fetched
+    by ``since`` only.  Besides the new daily means and
     volume, ``old_avg_close`` and ``old_total_volume`` tell what they replace.
     """
     known = F.col("fetched_at") <= F.lit(since).cast("timestamp")
-    bars = clean_bars(raw).where(F.col("timestamp").isNotNull()).groupBy("stock_symbol", "timestamp").agg(
+    dated = lambda rows: clean_bars(rows).where(F.col("timestamp").isNotNull()).withColumn("date", F.to_date("timestamp"))
+    mentioned = dated(raw.where(~known)).select("stock_symbol", "date").distinct()
+    bars = dated(raw).join(mentioned, ["stock_symbol", "date"], "left_semi").groupBy("stock_symbol", "timestamp").agg(
         F.max(winner_key()).alias("new"), F.max(F.when(known, winner_key())).alias("old"))
     added = F.col("old").isNull()
     same = reduce(Column.__and__, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in VALUE_COLUMNS])

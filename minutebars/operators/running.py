@@ -31,39 +31,49 @@ def _earlier_days():
             .rowsBetween(Window.unboundedPreceding, -1))
 
 
-def moving_avg_close(history: DataFrame, base: DataFrame | None = None) -> DataFrame:
-    """Cumulative mean close per symbol, from its first bar through each bar.
-
-    It never resets, skips null closes (a null close repeats the previous
-    mean) and is null until the first close.  Columns: timestamp,
-    stock_symbol, close, moving_avg_close.
-
-    ``base`` (stock_symbol, base_sum, base_n) holds the sum and count of
-    closes that precede ``history``, for recomputing only a recent span.
-    """
+def day_closes(history: DataFrame) -> DataFrame:
+    """Every bar with the sum (``day_sum``) and number (``day_n``) of the closes of its
+    symbol that day, through itself."""
     h = with_date(history).select("stock_symbol", "date", "timestamp", "close")
     day = _day_running()
-    in_day = h.withColumns({
+    return h.withColumns({
         "day_sum": F.coalesce(F.sum("close").over(day), F.lit(0.0)),
         "day_n": F.count("close").over(day),
     })
-    daily = h.groupBy(*SYMBOL_DAY).agg(F.sum("close").alias("s"), F.count("close").alias("n"))
-    offsets = daily.select(
+
+
+def day_sums(history: DataFrame) -> DataFrame:
+    """Sum ``s`` and number ``n`` of the closes of every symbol and date."""
+    return with_date(history).groupBy(*SYMBOL_DAY).agg(F.sum("close").alias("s"), F.count("close").alias("n"))
+
+
+def means_across_days(closes: DataFrame, sums: DataFrame) -> DataFrame:
+    """Cumulative means from sums inside days and one sum per symbol and date.
+
+    A bar that arrives late changes the sums of its own day; what earlier days add
+    is put together here.
+    """
+    offsets = sums.select(
         *SYMBOL_DAY,
         F.coalesce(F.sum("s").over(_earlier_days()), F.lit(0.0)).alias("prior_sum"),
         F.coalesce(F.sum("n").over(_earlier_days()), F.lit(0)).alias("prior_n"),
     )
-    if base is not None:
-        offsets = (offsets.join(base, "stock_symbol", "left")
-                   .withColumns({"prior_sum": F.col("prior_sum") + F.coalesce("base_sum", F.lit(0.0)),
-                                 "prior_n": F.col("prior_n") + F.coalesce("base_n", F.lit(0))})
-                   .drop("base_sum", "base_n"))
     n = F.col("prior_n") + F.col("day_n")
     mean = F.when(n > 0, (F.col("prior_sum") + F.col("day_sum")) / n)
-    return (in_day.join(offsets, SYMBOL_DAY)
+    return (closes.join(offsets, SYMBOL_DAY)
             .select("timestamp", "stock_symbol", "close", mean.alias("moving_avg_close")))
 
 
+def moving_avg_close(history: DataFrame) -> DataFrame:
+    """Cumulative mean close per symbol, from its first bar through each bar.
+
+    It never resets, skips null closes (a null close repeats the previous
+    mean) and is null until the first close.  Columns: timestamp,
+    stock_symbol, close, moving_avg_close.
+    """
+    return means_across_days(day_closes(history), day_sums(history))
+
+
 def cumulative_daily_volume(history: DataFrame) -> DataFrame:
     """Volume traded so far that day, through each bar (0 while all are null)."""
     h = with_date(history)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +12,14 @@ from minutebars.operators import fill, history as hist, quality, ranking, return
 from minutebars.plans.common import history, table
 from minutebars.schemas import DAILY_AVG, DAILY_VOLUME, HISTORY
 from minutebars.session import work_dir
-from minutebars.sources.keyed import KeyedTable, bar_part
+from minutebars.sources.keyed import KeyedTable, bar_part, month_part
 
 # The moment history_as_of reconstructs by default.
 AS_OF = "2024-04-01 00:00:00"
 
 
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored bar history: unique by (symbol, minute), in parts by date and symbol bucket."""
+    """The stored bar history: unique by (symbol, minute), in parts by date."""
     return KeyedTable(spark, path, HISTORY, keys=["stock_symbol", "timestamp"],
                       order=["fetched_at", "volume", "close", "open", "high", "low"],
                       part=bar_part())
@@ -217,7 +220,7 @@ def daily_results_refresh(spark: SparkSession, data_dir: str, since: str = AS_OF
     raw = table(spark, data_dir, "minute_bars")
     root = work_dir(spark, "daily-results")
     before = hist.history_as_of(raw, since)
-    stores = [KeyedTable(spark, f"{root}/{name}", schema, ["stock_symbol", "date"], [], bar_part("date"))
+    stores = [KeyedTable(spark, f"{root}/{name}", schema, ["stock_symbol", "date"], [], month_part())
               for name, schema in (("daily_avg", DAILY_AVG), ("daily_volume", DAILY_VOLUME))]
     for store, compute in zip(stores, (rollups.daily_avg, rollups.daily_volume)):
         store.ensure().replace(compute(before), store.part)
@@ -226,3 +229,22 @@ def daily_results_refresh(spark: SparkSession, data_dir: str, since: str = AS_OF
         store.put(changes)
     return changes.select("stock_symbol", "date", "added_bars", "revised_bars", "old_avg_close", "avg_close",
                           "old_total_volume", "total_volume")
+
+
+def update_and_clean(store: KeyedTable, updates: Iterable[tuple[str, DataFrame]], keep: int = 3) -> DataFrame:
+    """Upsert named updates of raw bars one by one, then free what they left behind.
+
+    The newest ``keep`` versions stay readable.  Returns them as read after the
+    clean-up, one row each: the update's name (``version``), its symbols, bars, total
+    volume and oldest fetch time.
+    """
+    names = {}
+    for name, raw in updates:
+        store.upsert(hist.merge_history(raw), unique=True)
+        names[store.versions()[-1]] = name
+    store.clean(keep)
+    found = [store.read(version=v).agg(
+        F.count_distinct("stock_symbol").alias("symbols"), F.count("*").alias("bars"), F.sum("volume").alias("total_volume"),
+        F.min("fetched_at").alias("oldest_fetch")).select(F.lit(names[v]).alias("version"), "*") for v in store.versions()[-keep:] if v in names]
+    empty = "version string, symbols long, bars long, total_volume long, oldest_fetch timestamp"
+    return reduce(DataFrame.union, found, store.spark.createDataFrame([], empty))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +85,18 @@ def bar_analytics_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_results({n: io.read_result(spark, out, n) for n in RESULT_NAMES})
 
 
+def single_file_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every result as one sorted file and list the records as they lie in it."""
+    out = work_dir(spark, "single-files")
+    run_bar_analytics(spark, [table_path(data_dir, "minute_bars")], out)
+    frames = []
+    for name in RESULT_NAMES:
+        label, value = CHART_PAIRS[name]
+        frames.append(io.read_positions(spark, out, name).select(
+            F.lit(f"{name}.csv").alias("file"), "position", "stock_symbol", F.col(label).cast("timestamp").alias("label"), F.col(value).cast("double").alias("value")))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def feed_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """From feed replies to published results.
 

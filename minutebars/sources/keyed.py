@@ -4,8 +4,11 @@ A table's rows lie in named parts, each a folder of Parquet files, and a small
 numbered list says which folders are current.  An update writes new folders for
 the parts it touches and then the next list; that one step makes it visible.  So
 a stop at any moment leaves the old table, a reader that opened it keeps its
-rows, and the cost of an update follows what it touches.  Replaced folders stay
-on disk for such readers; remove them with your storage's own retention rules.
+rows, and the cost of an update follows what it touches.
+
+Replaced folders stay on disk until :meth:`PartTable.clean` removes them.  Never
+remove folders by their age: a part that has not changed for years is still read
+from the folder that first held it.
 """
 
 from __future__ import annotations
@@ -22,10 +25,20 @@ PART = "table_part"
 SYMBOL_BUCKETS = 8
 
 
-def bar_part(time: str = "timestamp") -> Column:
-    """The part of a bar: its date and one of a few buckets of its symbol."""
-    bucket = F.pmod(F.xxhash64("stock_symbol"), F.lit(SYMBOL_BUCKETS))
-    return F.concat_ws(".", F.date_format(time, "yyyy-MM-dd"), bucket)
+def symbol_bucket(buckets: int = SYMBOL_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64("stock_symbol"), F.lit(buckets)).cast("string")
+
+
+def bar_part(time: str = "timestamp", buckets: int = 1) -> Column:
+    """The part of a bar: its date and, with more than one of them, the bucket of its
+    symbol.  Buckets pay where a day holds many gigabytes and updates few symbols."""
+    date = F.date_format(time, "yyyy-MM-dd")
+    return date if buckets == 1 else F.concat_ws(".", date, symbol_bucket(buckets))
+
+
+def month_part(date: str = "date") -> Column:
+    """The part of a daily result: its month."""
+    return F.date_format(date, "yyyy-MM")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -46,20 +59,25 @@ class PartTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+        self._made: set[str] = set()  # folders and lists written through this object
 
     def _at(self, *names: str):
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path("/".join([self.path, *names]))
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _last_list(self) -> str | None:
+    def versions(self) -> list[str]:
+        """The stored versions of the table, oldest first.  Every update makes one."""
         folder, fs = self._at("lists")
         found = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-        return max((n for n in found if n.isdigit()), default=None)
+        return sorted(n for n in found if n.isdigit())
+
+    def _last_list(self) -> str | None:
+        return max(self.versions(), default=None)
 
-    def parts(self) -> dict[str, str]:
-        """The current folder of each part."""
-        last = self._last_list()
+    def parts(self, version: str | None = None) -> dict[str, str]:
+        """The folder of each part, now or in an earlier version."""
+        last = version or self._last_list()
         if last is None:
             return {}
         path, fs = self._at("lists", last)
@@ -69,14 +87,42 @@ class PartTable:
         finally:
             stream.close()
 
-    def read(self, names: Iterable[str] | None = None) -> DataFrame:
+    def read(self, names: Iterable[str] | None = None, version: str | None = None) -> DataFrame:
         """The rows of all parts, or of those named; parts that do not exist hold none."""
-        parts = self.parts()
+        parts = self.parts(version)
         chosen = [parts[n] for n in sorted(parts if names is None else parts.keys() & set(names))]
         if not chosen:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{c}" for c in chosen])
 
+    def unused(self, keep: int = 1) -> dict[str, int]:
+        """Folders and files that none of the newest ``keep`` versions needs, with
+        their bytes.  They can hold rows that an update is just writing."""
+        needed = {folder for v in self.versions()[-keep:] for folder in self.parts(v).values()}
+        found = {}
+        root, fs = self._at("rows")
+        for folder in fs.listStatus(root) if fs.exists(root) else []:
+            name = f"rows/{folder.getPath().getName()}"
+            inside = {f"{name}/{s.getPath().getName()}" for s in fs.listStatus(folder.getPath())}
+            for path in inside - needed if inside & needed else [name]:
+                found[path] = fs.getContentSummary(self._at(path)[0]).getLength()
+        return found
+
+    def clean(self, keep: int = 1) -> dict[str, int]:
+        """Remove what none of the newest ``keep`` versions needs, and older versions.
+
+        Only folders that this object wrote are removed; :meth:`unused` lists what
+        other runs left.  Kept versions stay readable throughout, so a stop at any
+        moment does no harm and a second run removes the rest.  Returns the removed
+        paths with their bytes.
+        """
+        old = [f"lists/{v}" for v in self.versions()[:-keep]]
+        ours = {p: size for p, size in self.unused(keep).items() if "/".join(p.split("/")[:2]) in self._made}
+        for name in [*(v for v in old if v in self._made), *ours]:
+            path, fs = self._at(name)
+            fs.delete(path, True)
+        return ours
+
     def replace(self, rows: DataFrame, part: Column, touched: Iterable[str] = ()) -> list[str]:
         """Put ``rows`` in place of the parts they belong to, and of ``touched``.
 
@@ -94,6 +140,7 @@ class PartTable:
         written = {n.partition("=")[2]: f"{version}/{n}" for n in names}
         parts = {n: f for n, f in self.parts().items() if n not in set(touched)}
         self._switch(parts | written)
+        self._made.add(version)
         return list(written)
 
     def files(self) -> dict[str, list[int]]:
@@ -113,6 +160,7 @@ class PartTable:
         target, _ = self._at("lists", number)
         if fs.exists(target) or not fs.rename(draft, target):
             raise RuntimeError(f"another writer updated {self.path} at the same time")
+        self._made.add(f"lists/{number}")
 
 
 class KeyedTable(PartTable):

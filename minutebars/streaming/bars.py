@@ -4,7 +4,7 @@ Downloads arrive as Parquet files in a landing folder.  A file-source stream
 hands each micro-batch to :meth:`BarStream.process`, which
 
 1. upserts the batch into the history table (unique by symbol and minute,
-   kept in parts by date and symbol bucket), so a re-delivered batch or a late, older download
+   kept in parts by date), so a re-delivered batch or a late, older download
    changes nothing;
 2. recomputes every maintained result only where the batch touched it, and
    replaces those parts of the result tables.
@@ -29,7 +29,7 @@ from minutebars.operators import rollups, running
 from minutebars.operators.history import merge_history
 from minutebars.schemas import DAILY_AVG, DAILY_VOLUME, HISTORY, HOURLY_MAX, MINUTE_BARS
 from minutebars.session import use_wall_clock
-from minutebars.sources.keyed import SYMBOL_BUCKETS, KeyedTable, PartTable, bar_part
+from minutebars.sources.keyed import KeyedTable, PartTable, bar_part, month_part, symbol_bucket
 
 VIEWS = ("daily_avg", "hourly_max", "daily_volume", "moving_avg_close", "activity_sessions", "late_bars")
 LATE_WATERMARK_MINUTES = 60
@@ -39,7 +39,7 @@ class BarStream:
     """A streaming job that maintains the history and chosen results under ``state_dir``."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, state_dir: str,
-                 views: Sequence[str] = VIEWS, session_gap_minutes: int = 30):
+                 views: Sequence[str] = VIEWS, session_gap_minutes: int = 30, symbol_buckets: int = 1):
         unknown = set(views) - set(VIEWS)
         if unknown:
             raise ValueError(f"unknown views: {sorted(unknown)}")
@@ -51,7 +51,7 @@ class BarStream:
         self.history = KeyedTable(spark, f"{self.state_dir}/history", HISTORY,
                                   keys=["stock_symbol", "timestamp"],
                                   order=["fetched_at", "volume", "close", "open", "high", "low"],
-                                  part=bar_part())
+                                  part=bar_part(buckets=symbol_buckets))
 
     # -- running -----------------------------------------------------------------
     def run(self, checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
@@ -82,7 +82,10 @@ class BarStream:
 
     # -- reading -----------------------------------------------------------------
     def view(self, name: str) -> PartTable:
-        return PartTable(self.spark, f"{self.state_dir}/{name}", VIEW_SCHEMAS[name])
+        path, schema = f"{self.state_dir}/{name}", VIEW_SCHEMAS[name]
+        if name in DAILY_KEYS:
+            return KeyedTable(self.spark, path, schema, DAILY_KEYS[name], [], month_part())
+        return PartTable(self.spark, path, schema)
 
     def read(self, name: str) -> DataFrame:
         """The current state of ``history`` or of one maintained result."""
@@ -90,6 +93,8 @@ class BarStream:
             return self.history.read()
         if name == "late_bars":
             return late_bars_totals(self.view("late_bars").read())
+        if name == "moving_avg_close":
+            return running.means_across_days(self.view("day_closes").read(), self.view("day_sums").read())
         return self.view(name).read().select(*RESULT_COLUMNS[name])
 
     # -- maintenance ---------------------------------------------------------------
@@ -97,32 +102,14 @@ class BarStream:
         bars = self.history.read(touched)
         for name, compute in DAILY_VIEWS.items():
             if name in self.views:
-                self.view(name).replace(compute(bars), bar_part("date"))
+                self.view(name).put(compute(bars))
         if "moving_avg_close" in self.views:
-            self._refresh_moving_avg(touched)
+            # Sums inside each day; reading adds the days before.  So a late bar rewrites its own day only.
+            self.view("day_closes").replace(running.day_closes(bars), self.history.part)
+            self.view("day_sums").put(running.day_sums(bars))
         if "activity_sessions" in self.views:
             self._refresh_sessions(updates)
 
-    def _refresh_moving_avg(self, touched: list[str]) -> None:
-        """Recompute cumulative means from the earliest touched date onward.
-
-        A late bar changes the mean of every later bar of its symbol.  Sums and
-        counts of closes per (symbol, date) are kept as their own table, so
-        days before the touched span contribute one row each.  Only the touched
-        symbol buckets are read and rewritten.
-        """
-        sums = self.view("close_sums")
-        day_sums = (self.history.read(touched).withColumn("date", F.to_date("timestamp")).groupBy("stock_symbol", "date")
-                    .agg(F.sum("close").alias("s"), F.count("close").alias("n")))
-        sums.replace(day_sums, bar_part("date"))
-        start = min(name.split(".")[0] for name in touched)
-        buckets = {name.split(".")[1] for name in touched}
-        ours = [name for name in self.history.parts() if name.split(".")[1] in buckets]
-        base = (sums.read(n for n in ours if n.split(".")[0] < start).groupBy("stock_symbol")
-                .agg(F.sum("s").alias("base_sum"), F.sum("n").alias("base_n")))
-        recent = self.history.read(n for n in ours if n.split(".")[0] >= start)
-        self.view("moving_avg_close").replace(running.moving_avg_close(recent, base), bar_part())
-
     def _refresh_sessions(self, updates: DataFrame) -> None:
         """Recompute sessions only where the new bars can change them.
 
@@ -135,7 +122,7 @@ class BarStream:
         """
         gap = F.expr(f"INTERVAL {self.session_gap_minutes} MINUTES")
         view = self.view("activity_sessions")
-        bucket = F.pmod(F.xxhash64("stock_symbol"), F.lit(SYMBOL_BUCKETS)).cast("string")
+        bucket = symbol_bucket()
         touched = updates.groupBy("stock_symbol").agg(F.min("timestamp").alias("lo"),
                                                       F.max("timestamp").alias("hi"))
         stored = view.read(r[0] for r in touched.select(bucket).distinct().collect())
@@ -204,7 +191,6 @@ RESULT_COLUMNS = {
     "daily_avg": ["stock_symbol", "date", "avg_open", "avg_high", "avg_low", "avg_close", "total_volume"],
     "hourly_max": ["stock_symbol", "date", "hour", "max_high"],
     "daily_volume": ["stock_symbol", "date", "total_volume"],
-    "moving_avg_close": ["timestamp", "stock_symbol", "close", "moving_avg_close"],
     "activity_sessions": ["stock_symbol", "session_start", "session_end", "bars", "volume"],
 }
 
@@ -213,13 +199,17 @@ LATE_PARTIALS = ("stock_symbol string, on_time_rows bigint, late_rows bigint, ma
 
 DAILY_VIEWS = {"daily_avg": rollups.daily_avg, "hourly_max": rollups.hourly_max, "daily_volume": rollups.daily_volume}
 
+# Results with few rows a day: one part a month, updated by key.
+DAILY_KEYS = {"daily_avg": ["stock_symbol", "date"], "hourly_max": ["stock_symbol", "date", "hour"],
+              "daily_volume": ["stock_symbol", "date"], "day_sums": ["stock_symbol", "date"]}
+
 # Stored schemas of the maintained results.
 VIEW_SCHEMAS = {
     "daily_avg": DAILY_AVG,
     "hourly_max": HOURLY_MAX,
     "daily_volume": DAILY_VOLUME,
-    "moving_avg_close": "timestamp timestamp, stock_symbol string, close double, moving_avg_close double",
-    "close_sums": "stock_symbol string, date date, s double, n bigint",
+    "day_closes": "stock_symbol string, date date, timestamp timestamp, close double, day_sum double, day_n bigint",
+    "day_sums": "stock_symbol string, date date, s double, n bigint",
     "late_bars": LATE_PARTIALS,
     "activity_sessions": T.StructType([
         T.StructField("stock_symbol", T.StringType()),
