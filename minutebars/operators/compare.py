@@ -102,3 +102,20 @@ def series_arrays(result: DataFrame, name: str, symbols: list[str] | None = None
         F.lit(name).alias("result"), "stock_symbol",
         F.transform("points", lambda p: p["label"]).alias("labels"),
         F.transform("points", lambda p: p["value"]).alias("values"))
+
+
+def chart_outline(history: DataFrame, width: int = 1000) -> DataFrame:
+    """The bars that draw a symbol's closes on a chart ``width`` pixels wide.
+
+    Each pixel column keeps the first, last, lowest and highest close that falls into
+    it (the earliest of equal ones).  A line through them covers the same pixels as one
+    through all bars, and a symbol has at most ``4 * width`` of them.  Bars without a
+    close are left out.
+    """
+    bars = history.where("close is not null").select("stock_symbol", "timestamp", "close", F.unix_seconds("timestamp").alias("t"))
+    spans = bars.groupBy("stock_symbol").agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    column = F.when(F.col("last") > F.col("first"), F.least(F.lit(width - 1), F.expr(f"{width} * (t - first) div (last - first)"))).otherwise(0)
+    bar = F.struct("timestamp", "close")
+    kept = bars.join(spans, "stock_symbol").groupBy("stock_symbol", column.cast("int").alias("chart_column")).agg(F.array_distinct(F.array(
+        F.min(bar), F.max(bar), F.min_by(bar, F.struct("close", "t")), F.max_by(bar, F.struct(F.col("close"), -F.col("t"))))).alias("bars"))
+    return kept.select("stock_symbol", F.explode("bars").alias("b"), "chart_column").select("stock_symbol", "b.timestamp", "b.close", "chart_column")

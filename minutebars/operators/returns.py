@@ -155,3 +155,36 @@ def top_volume_symbols_daily(volume: DataFrame, k: int = 3) -> DataFrame:
             .withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
             .select("date", "rank", "stock_symbol", "total_volume"))
+
+
+def unaligned_correlation(history: DataFrame, anchor: str, bucket_minutes: int = 10) -> DataFrame:
+    """How other symbols move with ``anchor`` within a day, whatever minutes they trade.
+
+    Every return belongs to the interval from one bar to the next.  The covariance adds
+    up the products of all pairs of returns whose intervals overlap (the
+    Hayashi-Yoshida estimator), so no minute is filled.  Intervals meet in buckets of a
+    few minutes; a pair counts in the bucket where its overlap begins.
+
+    One row per date and symbol on which both have a return: ``overlaps`` (pairs) and
+    ``correlation``, null if one of them never moved.
+    """
+    priced = with_date(history.where("close > 0"))
+    day = Window.partitionBy("stock_symbol", "date").orderBy("timestamp")
+    moves = priced.select("stock_symbol", "date", F.unix_seconds(F.lag("timestamp").over(day)).alias("start"), F.unix_seconds("timestamp").alias("end"),
+                          (F.col("close") / F.lag("close").over(day) - 1).alias("ret")).where("start is not null")
+    size = 60 * bucket_minutes
+    spread = moves.withColumn("bucket", F.explode(F.sequence(F.expr(f"start div {size}"), F.expr(f"(end - 1) div {size}"))))
+    own = spread.where(F.col("stock_symbol") == anchor).select("date", "bucket", *[F.col(c).alias(f"a_{c}") for c in ("start", "end", "ret")])
+    others = F.col("stock_symbol") != anchor
+    begins = F.greatest("start", "a_start")
+    pairs = spread.where(others).join(own, ["date", "bucket"]).where(
+        (begins < F.least("end", "a_end")) & (F.col("bucket") == F.floor(begins / size)))
+    shared = pairs.groupBy("date", "stock_symbol").agg(F.count("*").alias("overlaps"), F.sum(F.col("ret") * F.col("a_ret")).alias("product"))
+
+    squares = moves.groupBy("date", "stock_symbol").agg(F.sum(F.col("ret") * F.col("ret")).alias("squares"))
+    of_anchor = squares.where(~others).select("date", F.col("squares").alias("a_squares"))
+    scale = F.sqrt(F.col("squares") * F.col("a_squares"))
+    moved = (F.col("squares") > 0) & (F.col("a_squares") > 0)
+    return squares.where(others).join(of_anchor, "date").join(shared, ["date", "stock_symbol"], "left").select(
+        "date", "stock_symbol", F.coalesce("overlaps", F.lit(0)).alias("overlaps"),
+        F.when(moved, F.coalesce("product", F.lit(0.0)) / scale).alias("correlation"))

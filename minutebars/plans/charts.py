@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from minutebars.operators import compare, rollups
+from minutebars.operators import compare, returns, rollups
 from minutebars.plans.batch import RESULT_NAMES, compute_results
 from minutebars.plans.common import history
 from minutebars.session import checkpoint_root
@@ -40,3 +40,15 @@ def asof_compare(spark, data_dir):
     h = history(spark, data_dir)
     left, right = compare.most_active_symbols(h, 2)
     return compare.asof_compare(h, left, right)
+
+
+def close_chart_outline(spark, data_dir, width: int = 1000):
+    """Few points per symbol that draw the same line as all its closes."""
+    return compare.chart_outline(history(spark, data_dir), width)
+
+
+def unaligned_correlation(spark, data_dir):
+    """How every symbol moves with the most traded one within each day."""
+    h = history(spark, data_dir)
+    anchor = compare.most_active_symbols(h, 1)
+    return returns.unaligned_correlation(h, anchor[0] if anchor else "")
