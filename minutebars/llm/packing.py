@@ -20,6 +20,7 @@ from minutebars.llm.common import stored
 TASK_SHIFT = 33
 MERGED = 1 << 62
 WORDS_KEPT = 1_000_000
+LONGEST_KEPT = 64  # characters; with the number of words, this bounds what is kept
 
 
 class WordIds(dict):
@@ -39,7 +40,8 @@ class WordIds(dict):
             self.clear()
         plain = word and not word[0].isspace() and not word[-1].isspace()
         ids = self.encode(self.lead + word) if plain else None
-        self[word] = ids
+        if len(word) <= LONGEST_KEPT:
+            self[word] = ids
         return ids
 
 

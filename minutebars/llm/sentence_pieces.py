@@ -17,6 +17,7 @@ SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BITS = 20
 WORDS_KEPT = 1_000_000
+LONGEST_KEPT = 64  # characters; with the number of words, this bounds what is kept
 AT_ONCE = 20_000
 
 
@@ -231,8 +232,12 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, id_col: str = "
                 texts = [model.split(t or "") for t in some.column(1).to_pylist()]
                 if len(known) > WORDS_KEPT:
                     known.clear()
-                known.update(model.encode_words(list({w for t in texts for w in t if w not in known})))
+                new = model.encode_words(list({w for t in texts for w in t if w not in known}))
+                known.update(new)
                 ids = [b"".join(map(known.__getitem__, t)) for t in texts]
+                for word in new:
+                    if len(word) > LONGEST_KEPT:
+                        del known[word]
                 yield pa.RecordBatch.from_arrays([
                     some.column(0), pa.array(ids, arrow.field("ids").type), pa.array([len(x) // 4 for x in ids], pa.int64()),
                     pa.array(map(model.decode, ids), arrow.field("decoded").type, size=len(ids))], schema=arrow)
