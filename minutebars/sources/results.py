@@ -81,27 +81,6 @@ def _data_files(spark: SparkSession, folder: str) -> list:
             if st.isFile() and not st.getPath().getName().startswith(("_", "."))]
 
 
-def copy_into_place(rows) -> None:
-    """Copy files (``source``) into ``target``, each to its own ``offset``.
-
-    Several tasks may fill one target at once, and a repeated task writes the same
-    bytes again.
-    """
-    import os
-
-    for row in rows:
-        out = os.open(row["target"], os.O_CREAT | os.O_WRONLY, 0o644)
-        try:
-            with open(row["source"], "rb") as part:
-                at = row["offset"]
-                while data := part.read(16 << 20):
-                    while data:
-                        done = os.pwrite(out, data, at)
-                        at, data = at + done, data[done:]
-        finally:
-            os.close(out)
-
-
 def write_single_csv(df: DataFrame, keys: Sequence[str], folder: str):
     """``df`` as one headed CSV file sorted by ``keys``, below the new ``folder``.
 
@@ -109,6 +88,27 @@ def write_single_csv(df: DataFrame, keys: Sequence[str], folder: str):
     mount they also copy them side by side into one file; elsewhere the storage joins
     them itself (HDFS does, without copying).  No process handles the whole result.
     """
+    # Defined here, it travels to the executors, which need no copy of this package.
+    def copy_into_place(rows) -> None:
+        """Copy files (``source``) into ``target``, each to its own ``offset``.
+
+        Several tasks may fill one target at once, and a repeated task writes the same
+        bytes again.
+        """
+        import os
+
+        for row in rows:
+            out = os.open(row["target"], os.O_CREAT | os.O_WRONLY, 0o644)
+            try:
+                with open(row["source"], "rb") as part:
+                    at = row["offset"]
+                    while data := part.read(16 << 20):
+                        while data:
+                            done = os.pwrite(out, data, at)
+                            at, data = at + done, data[done:]
+            finally:
+                os.close(out)
+
     spark = df.sparkSession
     write_csv(df.limit(0).coalesce(1), f"{folder}/header")
     ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
