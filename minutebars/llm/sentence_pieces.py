@@ -19,6 +19,8 @@ BITS = 20
 WORDS_KEPT = 1_000_000
 LONGEST_KEPT = 64  # characters; with the number of words, this bounds what is kept
 AT_ONCE = 20_000
+STRETCH = 32  # characters of a long word that are done in one go
+LONG_AT_ONCE = 250_000  # characters; bounds memory
 
 
 def hashes(chars: np.ndarray) -> np.ndarray:
@@ -121,44 +123,48 @@ class Pieces:
             a, b = np.where(later, self.right[a], a), np.where(later, b, self.left[b])
         return fine
 
-    def segment(self, words: list[str], width: int) -> np.ndarray:
-        """Viterbi over words filled up to ``width``, which advance together: for
-        every word the number of the piece that ends at each character, or -1
-        where none does.
-
-        The best way to a position ends with the piece that can stand beside the
-        last piece of the best way before it; merging leaves exactly one such.
-        """
-        chars = characters([w.ljust(width, "\0") for w in words])
+    def endings(self, chars: np.ndarray) -> np.ndarray:
+        """By length, row and position: the piece of that length that ends there, or -1."""
         prefix = hashes(chars)
         count, n = chars.shape
-        ends_here = np.full((min(n, self.longest) + 1, count, n + 1), -1, np.int32)  # by length
-        for length in range(1, len(ends_here)):
+        out = np.full((min(n, self.longest) + 1, count, n + 1), -1, np.int32)
+        for length in range(1, len(out)):
             piece = self.find((prefix[:, length:] - prefix[:, :-length] * self.powers[length]).ravel())
             if length == 1:
                 piece[piece < 0] = self.unknown
             piece[~self.own[piece]] = -1
-            ends_here[length, :, length:] = piece.reshape(count, -1)
-        used = (ends_here >= 0).any(1)
+            out[length, :, length:] = piece.reshape(count, -1)
+        return out
+
+    def advance(self, ends_here: np.ndarray, back: np.ndarray, begin: int, earliest: int) -> None:
+        """Viterbi over rows that advance together: fills ``back`` after ``begin``
+        with the last piece of the best way to each position.  Pieces start at
+        ``earliest`` or later.
 
-        back = np.full((count, n + 1), -1)
-        for end in range(1, n + 1):
-            open_ = np.arange(count)
-            for length in np.flatnonzero(used[:, end])[::-1]:
+        That piece is the one that can stand beside the last piece of the best
+        way before it; merging leaves exactly one such.
+        """
+        used = (ends_here >= 0).any(1)
+        for end in range(begin + 1, back.shape[1]):
+            open_ = np.arange(len(back))
+            for length in np.flatnonzero(used[:end - earliest + 1, end])[::-1]:
                 piece = ends_here[length, open_, end]
                 hit = np.flatnonzero(piece >= 0)
-                start = end - length
-                if start:
-                    before = back[open_[hit], start]
-                    hit = hit[self.side_by_side(before, piece[hit])]
+                hit = hit[self.side_by_side(back[open_[hit], end - length], piece[hit])]
                 back[open_[hit], end] = piece[hit]
                 left = np.ones(len(open_), bool)
                 left[hit] = False
                 open_ = open_[left]
                 if not len(open_):
                     break
-        path = np.full((count, n), -1)
-        at, rows = np.fromiter(map(len, words), np.int64, count), np.arange(count)
+
+    def segment(self, words: list[str], width: int) -> np.ndarray:
+        """For each of the words, filled up to ``width``, the number of the piece
+        that ends at each character, or -1 where none does."""
+        back = np.full((len(words), width + 1), self.unknown)  # anything can stand beside it
+        self.advance(self.endings(characters([w.ljust(width, "\0") for w in words])), back, 0, 0)
+        path = np.full((len(words), width), -1)
+        at, rows = np.fromiter(map(len, words), np.int64, len(words)), np.arange(len(words))
         while len(rows):
             piece = back[rows, at]
             path[rows, at - 1] = piece
@@ -166,13 +172,70 @@ class Pieces:
             rows, at = rows[at > 0], at[at > 0]
         return path
 
+    def segment_long(self, words: list[str]) -> Iterator[np.ndarray]:
+        """The same for long words, one by one.
+
+        They are cut into stretches that advance together, each as if a word began
+        there.  The best way to a position depends only on the last few positions
+        before it, so a stretch whose predecessor ends otherwise than assumed is
+        done again from there, until all fit together.
+        """
+        before = self.longest
+        width = max(STRETCH, before + 1)
+        filled = [w.ljust(-(-len(w) // width) * width, "\0") for w in words]
+        text = characters(["\0" * before + "".join(filled)])[0]
+        starts = np.cumsum([0, *(len(w) // width for w in filled)])
+        total = int(starts[-1])
+        best = np.empty((total, width), np.int32)
+        last = np.full(before + 1, self.unknown)
+        for low in range(0, total, LONG_AT_ONCE // width):
+            rows = np.arange(low, min(total, low + LONG_AT_ONCE // width))
+            chars = text[rows[:, None] * width + np.arange(before + width)]
+            begins = np.isin(rows, starts)
+            chars[begins, :before] = 0
+            ends_here = self.endings(chars)
+            back = np.full((len(rows), before + width + 1), self.unknown)
+            self.advance(ends_here, back, before, before)
+            again = np.flatnonzero(~begins)
+            done = {}  # repeated characters can need one pass a stretch, but soon repeat these
+            while len(again):
+                given = np.where((again > 0)[:, None], back[again - 1, width:], last)
+                some = np.c_[given, np.full((len(again), width), self.unknown)]
+                keys = [a.tobytes() + b.tobytes() for a, b in zip(given, chars[again])]
+                new = [i for i, key in enumerate(keys) if key not in done]
+                if new:
+                    fresh = some[new]
+                    self.advance(ends_here[:, again[new]], fresh, before, 0)
+                    done |= zip(map(keys.__getitem__, new), fresh)
+                some = np.stack([done[key] for key in keys])
+                changed = (some[:, width:] != back[again, width:]).any(1)
+                back[again] = some
+                again = again[changed] + 1
+                again = again[again < len(rows)]
+                again = again[~begins[again]]
+            best[rows], last = back[:, before + 1:], back[-1, width:]
+        lengths = self.lengths.tolist()
+        for word, start in zip(words, starts.tolist()):
+            back = best[start:start - (-len(word) // width)].ravel()
+            path, at, pieces = np.full(len(word), -1), len(word), back.tolist()
+            ends = []
+            while at > 0:
+                ends.append(at - 1)
+                at -= lengths[pieces[at - 1]]
+            path[ends] = back[ends]
+            yield path
+
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of each word, as little-endian unsigned 32-bit integers."""
         by_length = defaultdict(list)
         for w in words:
             # Few words are long: those share the next power of two.
             by_length[len(w) if len(w) <= 32 else 1 << (len(w) - 1).bit_length()].append(w)
+        long = [w for length in list(by_length) if length > STRETCH for w in by_length.pop(length)]
         out = {}
+        for word, path in zip(long, self.segment_long(long)):
+            used = path[path >= 0]
+            out[word] = self.with_bytes(word, path) if (used == self.unknown).any() else self.ids[used].astype("<u4").tobytes()
         for length, same in by_length.items():
             step = max(1, min(AT_ONCE, 250_000 // length))
             for i in range(0, len(same), step):

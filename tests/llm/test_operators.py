@@ -66,6 +66,20 @@ def test_sentence_pieces_match_the_library(docs):
         assert row.decoded == text
 
 
+def test_long_words_have_the_library_s_pieces():
+    import sentencepiece
+
+    file = tokenizer("piece_bpe_32k.model")
+    model, library = sentence_pieces.Pieces(file), sentencepiece.SentencePieceProcessor(model_file=file)
+    rng = np.random.default_rng(5)
+    words = ["a" * 5000, "=-" * 901, "x" + "ha" * 900, "漢字é😀" * 200]
+    words += ["".join(rng.choice(list(letters), n)) for letters in ("ab", "etaoinshr", "é日a_") for n in (32, 33, 63, 64, 65, 700, 9000)]
+    for text in [*words, " ".join(words)]:
+        parts = model.split(text)
+        ids = model.encode_words(list(set(parts)))
+        assert list(array("I", b"".join(map(ids.__getitem__, parts)))) == library.encode(text)
+
+
 def test_near_duplicates_against_all_pairs(spark, docs):
     rng = np.random.default_rng(3)
     words = [f"w{i}" for i in range(300)]
