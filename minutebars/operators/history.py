@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebars.functions import parse_minute, strip_spaces
@@ -74,8 +74,8 @@ def normalize_bars(raw: DataFrame, strict: bool = False) -> DataFrame:
 
     No row is dropped; ``date`` is the calendar date of the bar minute and
     ``hour`` the minute floored to its clock hour (a timestamp that keeps the
-Both are null where the time text is not valid;
-    with ``strict`` such text is an error that names it.
+    date).  Both are null where the time text is not valid; with ``strict`` such
+    text is an error that names it.
     """
     clean = clean_bars(raw, strict)
     return clean.withColumns({
@@ -149,6 +149,27 @@ def daily_changes(raw: DataFrame, since: dt.datetime | str) -> DataFrame:
     return days.where("added_bars + revised_bars > 0")
 
 
+def download_retention(raw: DataFrame) -> DataFrame:
+    """One row per download: how many bars of the history still come from it.
+
+    ``rows`` counts repeats, ``minutes`` the different valid minutes.  A bar lives
+    until the same symbol's next download that has its minute; ``live_bars`` of the
+    download's bars were never replaced.  With none left, ``redundant_since`` is when
+    the last of them was, or the download's own ``fetched_at`` if it has no valid minute.
+    """
+    # Repeated rows collapse before anything is ordered, and what is ordered are
+    # the downloads of one minute.
+    held = clean_bars(raw).groupBy("stock_symbol", "timestamp", "fetched_at").agg(F.count(F.lit(1)).alias("n"))
+    later = F.lead("fetched_at").over(Window.partitionBy("stock_symbol", "timestamp").orderBy("fetched_at"))
+    valid = F.col("timestamp").isNotNull()
+    out = held.withColumn("replaced_at", later).groupBy("stock_symbol", "fetched_at").agg(
+        F.sum("n").alias("rows"), F.count("timestamp").alias("minutes"),
+        F.count(F.when(valid & F.col("replaced_at").isNull(), 1)).alias("live_bars"),
+        F.max(F.when(valid, F.col("replaced_at"))).alias("last"))
+    return out.select("stock_symbol", "fetched_at", "rows", "minutes", "live_bars",
+                      F.when(F.col("live_bars") == 0, F.coalesce("last", "fetched_at")).alias("redundant_since"))
+
+
 def dedup_exact(raw: DataFrame) -> DataFrame:
     """Drop exact repeated rows, comparing every column (nulls equal)."""
     return raw.distinct()

@@ -78,6 +78,24 @@ def market_beta(returns: DataFrame) -> DataFrame:
         .select("stock_symbol", "days", "mean_ret", "mean_market_ret", F.when(moved, F.col("slope")).alias("beta")))
 
 
+def market_overview(history: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Per exchange, currency and date: symbols that traded, rose and fell, and turnover.
+
+    A symbol rises if its close is above that of its date before.  Symbols missing
+    from ``symbols`` have neither exchange nor currency and form a group of their own.
+    """
+    days = with_date(history).groupBy("stock_symbol", "date").agg(
+        F.max_by("close", F.when(F.col("close").isNotNull(), F.col("timestamp"))).alias("close"),
+        F.sum(F.col("close") * F.col("volume")).alias("turnover"))
+    before = F.lag("close").over(Window.partitionBy("stock_symbol").orderBy("date"))
+    listed = symbols.select("stock_symbol", "exchange", "currency")
+    count = lambda condition: F.count(F.when(condition, 1))
+    return days.withColumn("before", before).join(listed, "stock_symbol", "left").groupBy("exchange", "currency", "date").agg(
+        F.count(F.lit(1)).alias("symbols"), count(F.col("close") > F.col("before")).alias("rose"),
+        count(F.col("close") < F.col("before")).alias("fell"), count(F.col("close") == F.col("before")).alias("unchanged"),
+        F.sum("turnover").alias("turnover"))
+
+
 def gap_open_returns(history: DataFrame) -> DataFrame:
     """Regular-session open against the previous date's regular-session close."""
     mod = minute_of_day()

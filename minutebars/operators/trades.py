@@ -42,3 +42,30 @@ def breakout_trades(history: DataFrame, bars: int = 20) -> DataFrame:
         F.col("sale.timestamp").alias("exit_timestamp"), F.col("sale.close").alias("exit_close"),
         (F.coalesce("sale.number", "last_number") - F.col("number")).alias("bars_held"),
         (F.coalesce("sale.close", "last_close") / F.col("close") - 1).alias("ret"))
+
+
+def momentum_portfolio(candles: DataFrame, lookback: int = 5, one_in: int = 10) -> DataFrame:
+    """Hold, from each market date to the next, the symbols that rose most before it.
+
+    Symbols with a close on the date and ``lookback`` market dates earlier are ranked
+    by the ratio of the two; one in ``one_in``, rounded up, is held in equal parts, ties
+    going to the smaller symbol.  One that has no close on the next market date returns 0.
+    Returns a row per date: symbols ``ranked`` and ``held``, their mean return
+    ``ret``, and the ``value`` that 1 has grown to.
+    """
+    priced = candles.where(F.col("close") > 0).select("stock_symbol", "date", "close")
+    # One row per market date, so the calendar bounds the windows over all dates.
+    calendar = Window.orderBy("date")
+    dates = priced.select("date").distinct().select(
+        "date", F.row_number().over(calendar).alias("number"), F.lead("date").over(calendar).isNotNull().alias("goes_on"))
+    by_number = Window.partitionBy("stock_symbol").orderBy("number")
+    close_at = lambda shift: F.max("close").over(by_number.rangeBetween(shift, shift))
+    ranked = priced.join(dates, "date").withColumns({
+        "score": F.col("close") / close_at(-lookback), "ret": F.coalesce(close_at(1) / F.col("close") - 1, F.lit(0.0)),
+    }).where(F.col("score").isNotNull() & F.col("goes_on"))
+    by_date = Window.partitionBy("date")
+    held = (F.row_number().over(by_date.orderBy(F.desc("score"), "stock_symbol")) - 1) * one_in < F.count(F.lit(1)).over(by_date)
+    days = ranked.withColumn("held", held).groupBy("date").agg(
+        F.count(F.lit(1)).alias("ranked"), F.count(F.when(F.col("held"), 1)).alias("held"),
+        F.avg(F.when(F.col("held"), F.col("ret"))).alias("ret"))
+    return days.withColumn("value", F.product(1 + F.col("ret")).over(calendar.rowsBetween(Window.unboundedPreceding, 0)))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from minutebars.operators import fill, history as hist, quality, ranking, returns, rollups, running, trades
 from minutebars.plans.common import history, table
-from minutebars.schemas import DAILY_AVG, DAILY_VOLUME, HISTORY
+from minutebars.schemas import DAILY_AVG, DAILY_VOLUME, HISTORY, MINUTE_BARS
 from minutebars.session import work_dir
-from minutebars.sources.keyed import KeyedTable, bar_part, month_part
+from minutebars.sources.keyed import KeyedTable, PartTable, bar_part, month_part
 
 # The moment history_as_of reconstructs by default.
 AS_OF = "2024-04-01 00:00:00"
@@ -211,6 +211,48 @@ def breakout_backtest(spark, data_dir, bars: int = 20):
     return trades.breakout_trades(history(spark, data_dir), bars)
 
 
+def momentum_backtest(spark, data_dir, lookback: int = 5):
+    """What holding the strongest tenth of all symbols would have earned, day by day."""
+    return trades.momentum_portfolio(rollups.daily_candles(history(spark, data_dir)), lookback)
+
+
+def exchange_daily_overview(spark, data_dir):
+    """Symbols that traded, rose and fell per exchange, currency and date, and the turnover."""
+    return returns.market_overview(history(spark, data_dir), table(spark, data_dir, "symbol_list"))
+
+
+def download_store(spark: SparkSession, path: str) -> PartTable:
+    """Raw downloads as they came, in parts by the date they were fetched."""
+    return PartTable(spark, path, MINUTE_BARS)
+
+
+def archive_replaced(store: PartTable, archive: PartTable) -> DataFrame:
+    """Move downloads that the history no longer needs from one store to another.
+
+    Only parts that hold such downloads are written again, and the archive is
+    written first: a stop in between leaves rows in both stores, and the next run
+    puts that right.  Returns the report on all downloads that were stored.
+    """
+    part = F.date_format("fetched_at", "yyyy-MM-dd")
+    report = hist.download_retention(store.read()).checkpoint()
+    gone = report.where("live_bars = 0").select(F.col("stock_symbol").alias("_symbol"), "fetched_at")
+    touched = [r[0] for r in gone.select(part).distinct().collect()]
+    if touched:
+        matched = lambda rows, how: rows.withColumn("_symbol", hist.strip_spaces("stock_symbol")).join(gone, ["_symbol", "fetched_at"], how)
+        stored = store.read(touched)
+        archive.replace(matched(archive.read(touched), "left_anti").unionByName(matched(stored, "left_semi")), part)
+        store.replace(matched(stored, "left_anti"), part, touched)
+    return report
+
+
+def download_retention(spark, data_dir):
+    """Store every download, archive those that later ones replaced, and report on all."""
+    root = work_dir(spark, "downloads")
+    store = download_store(spark, f"{root}/current")
+    store.replace(table(spark, data_dir, "minute_bars"), F.date_format("fetched_at", "yyyy-MM-dd"))
+    return archive_replaced(store, download_store(spark, f"{root}/archive"))
+
+
 def daily_results_refresh(spark: SparkSession, data_dir: str, since: str = AS_OF) -> DataFrame:
     """Bring stored daily results up to date after new downloads.
 
