@@ -24,6 +24,43 @@ FEED_BARS = T.StructType([
 ])
 
 
+REPLY_STORE = """reply_id long, stock_symbol string, requested_at timestamp, outputsize string,
+    http_status int, status string, body variant"""
+ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def store_replies(store: PartTable, replies: DataFrame) -> None:
+    """Parse replies once and store them by the date of their request.
+
+    ``replies`` holds whole dates, which replace what is stored for them.  Of a key
+    repeated in one object, the last value counts.
+    """
+    conf, before = store.spark.conf, store.spark.conf.get(ALLOW_REPEATED_KEYS)
+    conf.set(ALLOW_REPEATED_KEYS, "true")
+    try:
+        store.replace(feed.storable_replies(replies), F.date_format("requested_at", "yyyy-MM-dd"))
+    finally:
+        conf.set(ALLOW_REPEATED_KEYS, before)
+
+
+def stored_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All replies, put into a fresh store and read from it."""
+    replies = table(spark, data_dir, "feed_replies")
+    store = PartTable(spark, work_dir(spark, "replies"), REPLY_STORE)
+    store_replies(store, replies)
+    return store.read()
+
+
+def stored_payload_flatten(spark, data_dir):
+    """Every entry of every series, read from replies that were parsed when stored."""
+    return feed.flatten_payloads(feed.parse_stored(stored_replies(spark, data_dir)))
+
+
+def feed_refusals(spark, data_dir):
+    """The feed's messages about quotas and unknown symbols, by date."""
+    return feed.refusals(stored_replies(spark, data_dir))
+
+
 def parsed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.parse_replies(table(spark, data_dir, "feed_replies"))
 
@@ -48,7 +85,7 @@ def ingest_replies(spark: SparkSession, replies: DataFrame, bars_path: str, quar
     Only symbols that received valid bars are replaced in the bar store.  The
     job is idempotent: rerunning it on the same replies stores the same bars.
     """
-    parsed = feed.parse_replies(replies).persist()
+    parsed = feed.parse_replies(replies).drop("payload").persist()
     try:
         quarantine(parsed, quarantine_path)
         write_by_symbol(feed.ingest_bars(parsed), bars_path)
