@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebars.operators import fill, history as hist, quality, ranking, returns, rollups, running, trades
+from minutebars.operators import correlation, fill, history as hist, quality, ranking, returns, rollups, running, trades
 from minutebars.plans.common import history, table
 from minutebars.schemas import DAILY_AVG, DAILY_VOLUME, HISTORY, MINUTE_BARS
 from minutebars.session import work_dir
@@ -172,7 +172,7 @@ def top_volume_symbols_daily(spark, data_dir, k: int = 3):
 
 def return_correlation_pairs(spark, data_dir):
     daily = returns.daily_returns(rollups.daily_candles(history(spark, data_dir)))
-    return returns.return_correlation_pairs(daily)
+    return correlation.return_correlation_pairs(daily)
 
 
 def fill_forward_minutes(spark, data_dir):
