@@ -74,9 +74,10 @@ def add_columns(docs: DataFrame, text_col: str, schema: str, compute: Callable[[
     return rows.mapInArrow(run, result)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, rows: int) -> DataFrame:
-    """``label`` and ``text`` of at most ``rows`` labelled documents."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, rows: int | None = None) -> DataFrame:
+    """``id``, ``label`` and ``text`` of all labelled documents, or of at most ``rows``."""
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
-    some = spread_sample(known.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")), "id", rows)
+    known = known.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return texts.join(F.broadcast(some), "id").select("label", "text")
+    some = known if rows is None else F.broadcast(spread_sample(known, "id", rows))
+    return texts.join(some, "id").select("id", "label", "text")

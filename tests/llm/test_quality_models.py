@@ -77,3 +77,11 @@ def test_scores_hold_on_documents_never_learned_from(spark, sf001):
     labels = {r.doc_id: r.quality for r in queries.table(spark, sf001, "labels").collect()}
     rows = [r for r in queries.quality_scores(spark, sf001).collect() if r.held_out and labels.get(r.doc_id) is not None]
     assert len(rows) > 50 and np.mean([r.predicted == labels[r.doc_id] for r in rows]) > 0.95
+
+
+def test_every_labelled_document_reaches_a_tree(spark):
+    n = 40_000
+    docs = spark.range(n).selectExpr("id as doc_id", "concat(repeat('some plain words ', 4), if(id % 8 = 0, repeat('#', 1 + id % 5), ''), id) as text")
+    labels = spark.range(n).selectExpr("id as doc_id", "int(id % 8 > 0) as quality")
+    forest = rules.fit_forest(docs, labels)
+    assert forest.scale == rules.mean_path(n / 100)  # a hundred trees share them all
