@@ -36,7 +36,7 @@ def test_exact_repeats(raw):
     assert dedup_exact(raw).count() == 7
 
 
-@pytest.mark.parametrize("count", [bar_quality_report, dedup_exact])
+@pytest.mark.parametrize("count", [bar_quality_report, bar_key_conflicts, dedup_exact])
 def test_rows_are_neither_multiplied_nor_grouped_before_the_shuffle(raw, count):
     plan = count(raw)._jdf.queryExecution().optimizedPlan().toString()
     above, _, _ = plan.partition("RepartitionByExpression")
