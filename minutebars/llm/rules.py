@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutebars.llm.statistics import add_columns, byte_kinds, labelled_texts, word_shape
+from minutebars.llm.statistics import add_columns, byte_kinds, known_labels, word_shape
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -184,6 +184,18 @@ def grow_forest(rows: DataFrame, total: int, low: np.ndarray, high: np.ndarray,
     return Forest.join([tuple(map(np.array, t[1:])) for t in sorted(grown)], levels, each, low, high)
 
 
+def labelled_shares(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str) -> DataFrame:
+    """``id``, ``label``, ``x`` and ``base_failed`` of all labelled documents.
+
+    Texts are counted where they are read, labelled or not, so a join that has to
+    shuffle moves a few numbers a document and no text.
+    """
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    shares = add_columns(texts, "text", "x array<double>, base_failed boolean",
+                         lambda t: (r := rule_counts(t)) | {"x": list(r["x"])}, ["id"])
+    return shares.join(known_labels(labels, id_col, label_col), "id")
+
+
 def fit_forest(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
                trees: int = 100, tree_rows: int = 256, seed: int = 7) -> Forest | None:
     """Grow the forest and set its limit, both from all labelled documents.
@@ -192,8 +204,7 @@ def fit_forest(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     base rules set the limit, and the good ones among them the usual ranges.  None if
     no document has a label.
     """
-    rows = add_columns(labelled_texts(docs, labels, id_col, text_col, label_col), "text", "x array<double>, base_failed boolean",
-                       lambda t: (r := rule_counts(t)) | {"x": list(r["x"])}, ["id", "label"])
+    rows = labelled_shares(docs, labels, id_col, text_col, label_col)
     rows = rows.select("x", (F.col("label") == 1).alias("good"), (~F.col("base_failed")).alias("judged"),
                        F.xxhash64(F.lit(seed), "id").alias("spread")).persist()
     try:

@@ -74,10 +74,15 @@ def add_columns(docs: DataFrame, text_col: str, schema: str, compute: Callable[[
     return rows.mapInArrow(run, result)
 
 
+def known_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
+    """``id`` and ``label`` (0 or 1) of all rows that have both."""
+    known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
+    return known.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, rows: int | None = None) -> DataFrame:
     """``id``, ``label`` and ``text`` of all labelled documents, or of at most ``rows``."""
-    known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1))
-    known = known.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    known = known_labels(labels, id_col, label_col)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     some = known if rows is None else F.broadcast(spread_sample(known, "id", rows))
     return texts.join(some, "id").select("id", "label", "text")

@@ -85,3 +85,15 @@ def test_every_labelled_document_reaches_a_tree(spark):
     labels = spark.range(n).selectExpr("id as doc_id", "int(id % 8 > 0) as quality")
     forest = rules.fit_forest(docs, labels)
     assert forest.scale == rules.mean_path(n / 100)  # a hundred trees share them all
+
+
+def test_labels_meet_counts_not_texts(spark):
+    docs = spark.createDataFrame([(1, "a # b"), (2, None), (3, "c"), (3, "c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, None), (4, 1)], "doc_id long, quality int")
+    shares = rules.labelled_shares(docs, labels, "doc_id", "text", "quality")
+    assert sorted((r.id, r.label, r.x[0], r.base_failed) for r in shares.collect()) == [(1, 1, 1 / 3, True), (2, 0, 0, True)]
+    node = shares._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().apply(0)
+    sides = [node.children().apply(i).output().mkString(",") for i in range(2)]
+    assert not any("text" in side for side in sides)
