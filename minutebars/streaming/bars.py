@@ -66,19 +66,19 @@ class BarStream:
         query.awaitTermination()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Reading the few columns needed from the landed files again costs less than
+        # caching every raw row; only the merged bars are kept.
+        if batch.isEmpty():
+            return
+        updates = merge_history(batch).persist()
         try:
-            if batch.isEmpty():
-                return
-            updates = merge_history(batch).persist()
             touched = self.history.ensure().upsert(updates, unique=True)
             if "late_bars" in self.views:
                 self._late_bars(batch, batch_id)
             if touched:
                 self._refresh(updates, touched)
-            updates.unpersist()
         finally:
-            batch.unpersist()
+            updates.unpersist()
 
     # -- reading -----------------------------------------------------------------
     def view(self, name: str) -> PartTable:

@@ -7,6 +7,8 @@ import tempfile
 from collections import defaultdict
 
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from minutebars.operators.history import clean_bars
 from minutebars.plans import bars, batch, feed
@@ -68,3 +70,19 @@ def test_late_bars_match_a_walk_over_the_downloads(spark, odd):
     got = stream.read("late_bars").toPandas()
     columns = ["stock_symbol", "on_time_rows", "late_rows", "max_lateness_minutes"]
     assert_same(got, pd.DataFrame([(s, *c) for s, c in counts.items()], columns=columns))
+
+
+@pytest.mark.parametrize("view", ["late_bars", "moving_avg_close"])
+def test_raw_rows_of_a_batch_are_not_cached(spark, monkeypatch, view):
+    rows = [("ABC ", "2024-03-04 12:00:00", 1), ("ABC", "2024-03-04 09:30:00", 2), ("ABC", "2024-03-04 11:30:00", 2), ("XYZ", "n/a", 3)]
+    batch = spark.createDataFrame(rows, "stock_symbol string, timestamp string, n int").select(
+        "stock_symbol", "timestamp", *[F.col("n").cast("double").alias(c) for c in ("open", "high", "low", "close")],
+        F.lit(1).cast("long").alias("volume"), F.timestamp_seconds("n").alias("fetched_at"))
+    monkeypatch.setattr(batch, "persist", lambda *a: pytest.fail("every raw row was cached"))
+    stream = BarStream(spark, "unused", tempfile.mkdtemp(prefix="minutebars-io-"), [view])
+    stream.process(batch, 0)
+    found = {tuple(r) for r in stream.read(view).collect()}
+    if view == "late_bars":
+        assert found == {("ABC", 2, 1, 90)}
+    else:
+        assert sorted(r[3] for r in found) == [5 / 3, 2, 2]
