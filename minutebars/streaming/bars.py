@@ -155,7 +155,6 @@ class BarStream:
         view = self.view("late_bars")
         rows = batch.select(strip_spaces("stock_symbol").alias("stock_symbol"),
                             parse_minute("timestamp").alias("minute"), "fetched_at")
-        rows = rows.where(F.col("minute").isNotNull())
         earlier = view.read(n for n in view.parts() if int(n) < batch_id)
         prior_max = earlier.agg(F.max("batch_max_minute")).first()[0]
         per_download = rows.groupBy("fetched_at").agg(F.max("minute").alias("m"))
@@ -163,20 +162,23 @@ class BarStream:
         marks = per_download.withColumn("prev_max", F.max("m").over(before))
         if prior_max is not None:
             marks = marks.withColumn("prev_max", F.greatest("prev_max", F.lit(prior_max)))
+        # Kept, so that their size is known: few enough are sent to the rows, which then stay where they are.
         marks = marks.withColumn("watermark", F.col("prev_max") - F.expr(
-            f"INTERVAL {LATE_WATERMARK_MINUTES} MINUTES"))
+            f"INTERVAL {LATE_WATERMARK_MINUTES} MINUTES")).persist()
+        batch_max = marks.agg(F.max("m")).first()[0]
         tagged = rows.join(marks.select("fetched_at", "watermark"), "fetched_at")
+        valid = F.col("minute").isNotNull()
         late = F.col("watermark").isNotNull() & (F.col("minute") < F.col("watermark"))
         lateness = F.floor((F.unix_seconds("watermark") - F.unix_seconds("minute")) / 60)
         counts = tagged.groupBy("stock_symbol").agg(
-            F.count(F.when(~late, 1)).alias("on_time_rows"),
-            F.count(F.when(late, 1)).alias("late_rows"),
-            F.max(F.when(late, lateness)).alias("max_lateness_minutes"))
-        batch_max = rows.agg(F.max("minute")).first()[0]
+            F.count(F.when(valid & ~late, 1)).alias("on_time_rows"),
+            F.count(F.when(valid & late, 1)).alias("late_rows"),
+            F.max(F.when(valid & late, lateness)).alias("max_lateness_minutes")).where("on_time_rows + late_rows > 0")
         out = counts.withColumns({"max_lateness_minutes": F.col("max_lateness_minutes").cast("bigint"),
                                   "batch_max_minute": F.lit(batch_max).cast("timestamp"),
                                   "batch_id": F.lit(batch_id).cast("bigint")})
         view.replace(out, F.col("batch_id"), [str(batch_id)])
+        marks.unpersist()
 
 
 def late_bars_totals(partials: DataFrame) -> DataFrame:
