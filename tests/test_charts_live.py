@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from minutebars.operators import compare, returns
 from minutebars.operators.history import history_as_of, merge_history
 from minutebars.plans.batch import compute_results, stack_results
 from minutebars.schemas import HISTORY, MINUTE_BARS
-from minutebars.streaming.charts import read_chart_updates, run_chart_updates
+from minutebars.streaming.charts import new_versions, read_chart_updates, run_chart_updates
 
 RESULTS = ("daily_avg", "daily_volume", "hourly_max")
 
@@ -106,3 +107,14 @@ def test_unaligned_correlation_by_brute_force(spark):
     assert got.keys() == want.keys()
     for key, (overlaps, correlation) in want.items():
         assert got[key] == (overlaps, pytest.approx(correlation))
+
+
+def test_repeated_values_are_left_out_before_fetches_are_compared():
+    rows = [("09:30:00", fetched, 5, close) for fetched, close in ((1, 1.0), (2, 1.0), (3, 1.0), (4, 2.0), (5, 2.0), (6, 2.0))]
+    new = pd.DataFrame(rows + [("09:30:00", 4, None, 9.0)], columns=["minute", "fetched", "volume", "close"])
+    new = new.assign(open=1.0, high=1.0, low=None).astype({"low": float})
+    version = lambda fetched, close: (fetched, "09:30:00", [fetched, 5, close, 1.0, 1.0, None])
+    assert new_versions(new, {}) == [version(1, 1.0), version(4, 2.0), version(6, 2.0)]
+    # A bar stored by fetch 2 may win over fetches 1 and 2, so the third has to be compared too.
+    stored = {"09:30:00": [2, 5, 7.0, 1.0, 1.0, None]}
+    assert [v[0] for v in new_versions(new, stored)] == [1, 2, 3, 4, 6]
