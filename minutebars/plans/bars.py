@@ -221,6 +221,9 @@ def exchange_daily_overview(spark, data_dir):
     return returns.market_overview(history(spark, data_dir), table(spark, data_dir, "symbol_list"))
 
 
+SENT_DOWNLOADS = 2_000_000  # so many keys of downloads, about 200 MB, fit every executor
+
+
 def download_store(spark: SparkSession, path: str) -> PartTable:
     """Raw downloads as they came, in parts by the date they were fetched."""
     return PartTable(spark, path, MINUTE_BARS)
@@ -236,12 +239,16 @@ def archive_replaced(store: PartTable, archive: PartTable) -> DataFrame:
     part = F.date_format("fetched_at", "yyyy-MM-dd")
     report = hist.download_retention(store.read()).checkpoint()
     gone = report.where("live_bars = 0").select(F.col("stock_symbol").alias("_symbol"), "fetched_at")
-    touched = [r[0] for r in gone.select(part).distinct().collect()]
+    dates = gone.groupBy(part).count().collect()
+    touched = [r[0] for r in dates]
+    few = sum(r[1] for r in dates) <= SENT_DOWNLOADS
+    if few:  # then the stored rows stay in their tasks
+        gone = F.broadcast(gone)
     if touched:
         matched = lambda rows, how: rows.withColumn("_symbol", hist.strip_spaces("stock_symbol")).join(gone, ["_symbol", "fetched_at"], how)
         stored = store.read(touched)
-        archive.replace(matched(archive.read(touched), "left_anti").unionByName(matched(stored, "left_semi")), part)
-        store.replace(matched(stored, "left_anti"), part, touched)
+        archive.replace(matched(archive.read(touched), "left_anti").unionByName(matched(stored, "left_semi")), part, arranged=few)
+        store.replace(matched(stored, "left_anti"), part, touched, arranged=few)
     return report
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from minutebars.operators.history import merge_history
@@ -56,3 +57,12 @@ def test_downloads_without_a_valid_minute_and_an_empty_store(spark):
            for r in archive_replaced(store, archive).collect()}
     assert got == {1: (2, 1, 0, 2), 2: (1, 1, 1, None), 3: (1, 0, 0, 3)}
     assert store.read().count() == 1
+
+
+def test_stored_rows_are_not_shuffled_again(spark, odd, monkeypatch):
+    root = tempfile.mkdtemp(prefix="minutebars-io-")
+    store, archive = download_store(spark, f"{root}/current"), download_store(spark, f"{root}/archive")
+    store.replace(table(spark, odd, "minute_bars"), F.date_format("fetched_at", "yyyy-MM-dd"))
+    monkeypatch.setattr(type(store.read()), "repartitionByRange", lambda *a: pytest.fail("rows were arranged twice"))
+    report = archive_replaced(store, archive)
+    assert archive.read().count() == report.where("live_bars = 0").agg(F.sum("rows")).first()[0]
