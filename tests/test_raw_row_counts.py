@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from minutebars.operators.history import TASK_ROWS, deal, dedup_exact
+from minutebars.operators.history import TASK_ROWS, deal, dedup_exact, merge_history
 from minutebars.operators.quality import bar_key_conflicts, bar_quality_report
 from minutebars.schemas import MINUTE_BARS
 
@@ -45,3 +45,12 @@ def test_rows_are_neither_multiplied_nor_grouped_before_the_shuffle(raw, count):
 
 def test_tasks_follow_the_number_of_rows(raw):
     assert deal(raw, 100 * TASK_ROWS, "stock_symbol").rdd.getNumPartitions() == 100
+
+
+def test_merge_parses_time_text_once_and_keeps_the_first_minute_of_1970(spark, raw):
+    late = dt.datetime(2024, 3, 6, tzinfo=dt.timezone.utc)
+    rows = [("AB", "1970-01-01 00:00:00", 1.0, 3.0, 1.0, 2.0, 1, late - dt.timedelta(days=3)), ("AB", None, 9.0, 9.0, 9.0, 9.0, 9, late)]
+    merged = merge_history(raw.unionByName(spark.createDataFrame(rows, MINUTE_BARS)))
+    got = {(r.stock_symbol, str(r.minute)): r.high for r in merged.selectExpr("stock_symbol", "cast(timestamp as string) minute", "high").collect()}
+    assert got == {("AB", "1970-01-01 00:00:00"): 3.0, ("AB", "2024-03-04 09:30:00"): 2.0, ("CD", "2024-03-04 09:31:00"): 1.0}
+    assert str(merge_history(raw)._jdf.queryExecution().optimizedPlan()).count("RLIKE") == 1
