download_retention: shuffle stored rows once to report on downloads

Symptom: over 87 million stored bar rows, the report on downloads spilled 15.4 GB from memory and 1.1 GB to disk.
Evidence: tasks grouped a whole file split by symbol, minute and download before shuffling it, which left 85 of 87 million rows; these were then shuffled again by symbol and minute. The largest task held 889 MB.
Fix: rows are shuffled once by symbol and minute, about 500,000 to a task, and both the counts and the order of downloads come from that. Rows without a valid minute are spread by download.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1306 -> 1268 s, shuffle 4.92 -> 3.40 GB, spill 1.01 -> 0.00 GB, read 3.83 -> 3.82 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 914 -> 369 MB; at 6 GB of input CPU 7304 -> 6506 s, shuffle 31.81 -> 24.94 GB, spill 9.75 -> 0.00 GB, read 23.65 -> 23.65 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 1275 -> 872 MB; with hot keys, at 1 GB of input CPU 1575 -> 1250 s, shuffle 4.92 -> 3.40 GB, spill 0.87 -> 0.00 GB, read 3.83 -> 3.82 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 914 -> 369 MB.

@@ -171,10 +171,13 @@ def download_retention(raw: DataFrame) -> DataFrame:
     download's bars were never replaced.  With none left, ``redundant_since`` is when
     the last of them was, or the download's own ``fetched_at`` if it has no valid minute.
     """
-    # Repeated rows collapse before anything is ordered, and what is ordered are
-    # the downloads of one minute.
-    held = clean_bars(raw).groupBy("stock_symbol", "timestamp", "fetched_at").agg(F.count(F.lit(1)).alias("n"))
-    later = F.lead("fetched_at").over(Window.partitionBy("stock_symbol", "timestamp").orderBy("fetched_at"))
+    # One shuffle brings the downloads of a minute together, for the counts and for the
+    # order.  Rows without a minute have no order; they are dealt out by download, so that
+    # a symbol with many of them is no single task.
+    minute = ["stock_symbol", "timestamp", "no_minute_from"]
+    rows = clean_bars(raw).withColumn("no_minute_from", F.when(F.col("timestamp").isNull(), F.col("fetched_at")))
+    held = deal(rows.select(*minute, "fetched_at"), raw.count(), *minute).groupBy(*minute, "fetched_at").agg(F.count(F.lit(1)).alias("n"))
+    later = F.lead("fetched_at").over(Window.partitionBy(*minute).orderBy("fetched_at"))
     valid = F.col("timestamp").isNotNull()
     out = held.withColumn("replaced_at", later).groupBy("stock_symbol", "fetched_at").agg(
         F.sum("n").alias("rows"), F.count("timestamp").alias("minutes"),

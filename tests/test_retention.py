@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from minutebars.operators.history import merge_history
+from minutebars.operators.history import download_retention, merge_history
 from minutebars.plans.bars import archive_replaced, download_store
 from minutebars.plans.common import table
 
@@ -66,3 +66,21 @@ def test_stored_rows_are_not_shuffled_again(spark, odd, monkeypatch):
     monkeypatch.setattr(type(store.read()), "repartitionByRange", lambda *a: pytest.fail("rows were arranged twice"))
     report = archive_replaced(store, archive)
     assert archive.read().count() == report.where("live_bars = 0").agg(F.sum("rows")).first()[0]
+
+
+def test_downloads_are_shuffled_once_by_minute(spark, odd):
+    plan = download_retention(table(spark, odd, "minute_bars"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # by minute, then by download
+
+
+def test_report_on_repeats_and_missing_values(spark):
+    # Made-up downloads with repeated rows, unusable times and missing values.
+    rows = [("A", "2024-03-04 09:30", 1)] * 3 + [("A", "n/a", 1), (" A", None, 2), ("A", "", 2), ("A", "2024-03-04 09:30:00", 4),
+            (None, "2024-03-04 09:30", 1), (None, "2024-03-04 09:30", 2), ("B", "2024-03-04 09:30", None), ("B", None, None)]
+    raw = spark.createDataFrame(rows, "stock_symbol string, timestamp string, n int").select(
+        "stock_symbol", "timestamp", *[F.lit(1.0).alias(c) for c in ("open", "high", "low", "close")],
+        F.lit(1).cast("long").alias("volume"), F.timestamp_seconds("n").alias("fetched_at"))
+    second = F.unix_seconds("redundant_since")
+    got = download_retention(raw).select("stock_symbol", F.unix_seconds("fetched_at"), "rows", "minutes", "live_bars", second)
+    assert set(map(tuple, got.collect())) == {("A", 1, 4, 1, 0, 4), ("A", 2, 2, 0, 0, 2), ("A", 4, 1, 1, 1, None),
+                                              (None, 1, 1, 1, 0, 2), (None, 2, 1, 1, 1, None), ("B", None, 2, 1, 1, None)}
