download_retention: write archived downloads without sorting them

Symptom: over 87 million stored bar rows, moving replaced downloads to the archive spilled 6.8 GB from memory and 1.4 GB to disk.
Evidence: Spark sorts all rows of a task by their part before it writes them, although the rows come from files that hold one part each. The largest task held 814 MB.
Fix: rows that already lie together by part are written to up to 16 parts side by side; only those of further parts are sorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1306 -> 1268 s, shuffle 4.92 -> 3.40 GB, spill 1.01 -> 0.00 GB, read 3.83 -> 3.82 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 914 -> 369 MB; at 6 GB of input CPU 7304 -> 6506 s, shuffle 31.81 -> 24.94 GB, spill 9.75 -> 0.00 GB, read 23.65 -> 23.65 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 1275 -> 872 MB; with hot keys, at 1 GB of input CPU 1575 -> 1250 s, shuffle 4.92 -> 3.40 GB, spill 0.87 -> 0.00 GB, read 3.83 -> 3.82 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 914 -> 369 MB.

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from pyspark.sql import types as T
 
 PART = "table_part"
 SYMBOL_BUCKETS = 8
+WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_PARTS = 16  # parts that a task writes side by side; Spark sorts the rows of any further ones
 
 
 def symbol_bucket(buckets: int = SYMBOL_BUCKETS) -> Column:
@@ -52,6 +55,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return won.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in [*order, *rest]]).select(*df.columns)
 
 
+@contextmanager
+def side_by_side(spark: SparkSession, parts: int = OPEN_PARTS) -> Iterator[None]:
+    """Let tasks write so many parts at once, for which they need not sort their rows."""
+    before = spark.conf.get(WRITERS)
+    spark.conf.set(WRITERS, str(parts))
+    try:
+        yield
+    finally:
+        spark.conf.set(WRITERS, before)
+
+
 class PartTable:
     """Rows in parts that are replaced as a whole."""
 
@@ -127,13 +141,14 @@ class PartTable:
         """Put ``rows`` in place of the parts they belong to, and of ``touched``.
 
         ``arranged=True`` declares that rows of one part lie together already, as those
-        read from a table with the same parts do; then they are not shuffled.
+        read from a table with the same parts do; then they are neither shuffled nor sorted.
         Returns the names of the parts written.
         """
         marked = rows.select(*self.schema.fieldNames(), part.cast("string").alias(PART))
-        if not arranged:
-            marked = marked.repartitionByRange(PART, *self.schema.fieldNames()[:2])
-        return self._write(marked, touched)
+        if arranged:
+            with side_by_side(marked.sparkSession):
+                return self._write(marked, touched)
+        return self._write(marked.repartitionByRange(PART, *self.schema.fieldNames()[:2]), touched)
 
     def _write(self, marked: DataFrame, touched: Iterable[str] = ()) -> list[str]:
         version = f"rows/{uuid.uuid4().hex}"

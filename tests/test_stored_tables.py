@@ -13,7 +13,7 @@ from minutebars.operators import running
 from minutebars.operators.history import merge_history
 from minutebars.schemas import HOURLY_MAX, MINUTE_BARS
 from minutebars.sources import results
-from minutebars.sources.keyed import KeyedTable
+from minutebars.sources.keyed import WRITERS, KeyedTable
 from minutebars.streaming.bars import BarStream
 
 
@@ -112,3 +112,14 @@ def test_a_late_bar_rewrites_its_own_day_only(spark, tmp_path):
     want = running.moving_avg_close(merge_history(all_rows)).toPandas()
     order = ["stock_symbol", "timestamp"]
     pd.testing.assert_frame_equal(got.sort_values(order, ignore_index=True), want.sort_values(order, ignore_index=True))
+
+
+def test_arranged_rows_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    store, write, used = table(spark, tmp_path / "t"), KeyedTable._write, []
+    monkeypatch.setattr(KeyedTable, "_write", lambda *a: used.append(int(spark.conf.get(WRITERS))) or write(*a))
+    before = int(spark.conf.get(WRITERS))
+    rows = numbers(spark, [(f"p{i % 40}", i, i) for i in range(400)] + [(None, 400, 1)]).coalesce(1)
+    store.replace(rows, F.col("part"), arranged=True)  # more parts than one task writes side by side
+    assert used[0] > 0 and int(spark.conf.get(WRITERS)) == before
+    assert len(store.parts()) == 41
+    assert sorted(r.id for r in store.read().collect()) == list(range(401))
