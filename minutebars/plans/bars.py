stored_history_cleanup: merge each update of the history once

Symptom: bringing in eight weekly updates read 140.2 million rows of a table that has 8.7 million.
Evidence: an upsert uses its rows twice, first to find the parts they touch and then to write them; each time all bars of the update were read and merged again.
Fix: the merged bars of an update are kept on disk until it is stored, so they take no memory from running tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1161 -> 862 s, shuffle 2.11 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 13.61 -> 7.73 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4637 -> 2939 s, shuffle 14.15 -> 9.17 GB, spill 0.00 -> 0.00 GB, read 82.62 -> 46.77 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1048 -> 890 s, shuffle 2.11 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 13.61 -> 7.73 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -289,7 +290,13 @@ def update_and_clean(store: KeyedTable, updates: Iterable[tuple[str, DataFrame]]
     """
     names = {}
     for name, raw in updates:
-        store.upsert(hist.merge_history(raw), unique=True)
+        # An upsert reads its rows to find the parts they touch and again to write them.
+        # Kept on disk, they are merged once and take no memory from its tasks.
+        merged = hist.merge_history(raw).persist(StorageLevel.DISK_ONLY)
+        try:
+            store.upsert(merged, unique=True)
+        finally:
+            merged.unpersist()
         names[store.versions()[-1]] = name
     store.clean(keep)
     found = [store.read(version=v).agg(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from minutebars.operators import running
 from minutebars.operators.history import merge_history
+from minutebars.plans.bars import history_table, update_and_clean
 from minutebars.schemas import HOURLY_MAX, MINUTE_BARS
 from minutebars.sources import results
 from minutebars.sources.keyed import WRITERS, KeyedTable
@@ -123,3 +124,22 @@ def test_arranged_rows_are_written_without_a_sort(spark, tmp_path, monkeypatch):
     assert used[0] > 0 and int(spark.conf.get(WRITERS)) == before
     assert len(store.parts()) == 41
     assert sorted(r.id for r in store.read().collect()) == list(range(401))
+
+
+def test_each_update_is_read_and_merged_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def update(*rows):
+        bars = [(s, t, 1.0, 1.0, 1.0, 1.0, v, dt.datetime(2024, 3, 10, v, tzinfo=dt.timezone.utc)) for s, t, v in rows]
+        return spark.createDataFrame(bars, MINUTE_BARS).coalesce(1).mapInArrow(counted, MINUTE_BARS)
+
+    updates = [("first", update(("A", "2024-03-04 10:00", 1), ("B", "2024-03-05 10:00", 1), ("B", "n/a", 1))), ("none", update()),
+               ("second", update(("A", "2024-03-04 10:00", 2), ("A", "2024-03-04 10:00", 2), ("C", "2024-03-06 10:00", 3)))]
+    got = update_and_clean(history_table(spark, str(tmp_path / "t")).ensure(), updates)
+    assert {tuple(r)[:4] for r in got.collect()} == {("first", 2, 2, 2), ("none", 2, 2, 2), ("second", 3, 3, 6)}
+    assert seen.value == 6
