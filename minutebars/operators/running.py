@@ -220,37 +220,22 @@ def max_drawdown(history: DataFrame) -> DataFrame:
 def activity_sessions(history: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Split each symbol's bars into sessions wherever more than ``gap_minutes`` pass.
 
-    Sessions are first cut inside each (symbol, date).  One summary row per
-    day then tells whether the day's first session continues the previous
-    day's last one; a running ``last`` over those rows names, for every day,
-    the session its first bar belongs to, even when a session spans several
-    days.  Bars are finally grouped by that session key.
+    Sessions are first cut inside each (symbol, date), which spreads a symbol's bars
+    over many tasks.  What is left of a day, one row per session, is then joined
+    across days wherever a session starts within the gap after the previous one.
     """
-    gap = gap_minutes * 60
-    h = with_date(history)
-    day = Window.partitionBy(*SYMBOL_DAY).orderBy("timestamp")
-    prev = F.lag("timestamp").over(day)
-    h = h.withColumn("_gap", F.unix_seconds("timestamp") - F.unix_seconds(prev))
-    h = h.withColumn("local", F.sum(F.when(F.col("_gap") > gap, 1).otherwise(0)).over(
-        day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    days = h.groupBy(*SYMBOL_DAY).agg(
-        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
-        F.max("local").alias("last_local"))
-    by_day = Window.partitionBy("stock_symbol").orderBy("date")
-    days = days.withColumn(
-        "cont", F.coalesce(F.unix_seconds("first_ts") - F.unix_seconds(F.lag("last_ts").over(by_day)) <= gap,
-                           F.lit(False)))
-    own_last = F.struct(F.col("date").alias("d"), F.col("last_local").alias("i"))
-    days = days.withColumn("last_key", F.last(
-        F.when((F.col("last_local") > 0) | ~F.col("cont"), own_last), ignorenulls=True).over(
-        by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    days = days.withColumn("first_key", F.when(
-        F.col("cont"), F.lag("last_key").over(by_day)).otherwise(
-        F.struct(F.col("date").alias("d"), F.lit(0).alias("i"))))
-    keyed = h.join(days.select(*SYMBOL_DAY, "first_key"), SYMBOL_DAY).withColumn(
-        "session", F.when(F.col("local") == 0, F.col("first_key")).otherwise(
-            F.struct(F.col("date").alias("d"), F.col("local").alias("i"))))
-    out = keyed.groupBy("stock_symbol", "session").agg(
-        F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("bars"), F.coalesce(F.sum("volume"), F.lit(0)).cast("bigint").alias("volume"))
+    def numbered(rows: DataFrame, start: str, end: str, keys: list[str]) -> DataFrame:
+        """``rows`` with the number of pauses before them (``session``)."""
+        order = Window.partitionBy(*keys).orderBy(start)
+        pause = F.unix_seconds(start) - F.unix_seconds(F.lag(end).over(order))
+        return rows.withColumn("paused", F.when(pause > gap_minutes * 60, 1).otherwise(0)).withColumn(
+            "session", F.sum("paused").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    h = with_date(history).where(F.col("stock_symbol").isNotNull() & F.col("date").isNotNull())
+    in_day = numbered(h, "timestamp", "timestamp", SYMBOL_DAY).groupBy(*SYMBOL_DAY, "session").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
+        F.count(F.lit(1)).alias("n"), F.sum("volume").alias("v")).drop("session")
+    out = numbered(in_day, "first", "last", ["stock_symbol"]).groupBy("stock_symbol", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("n").alias("bars"), F.coalesce(F.sum("v"), F.lit(0)).cast("bigint").alias("volume"))
     return out.select("stock_symbol", "session_start", "session_end", "bars", "volume")

@@ -124,7 +124,7 @@ class BarStream:
         view = self.view("activity_sessions")
         bucket = symbol_bucket()
         touched = updates.groupBy("stock_symbol").agg(F.min("timestamp").alias("lo"),
-                                                      F.max("timestamp").alias("hi"))
+                                                      F.max("timestamp").alias("hi")).cache()
         stored = view.read(r[0] for r in touched.select(bucket).distinct().collect())
         near = (stored.join(touched, "stock_symbol")
                 .where((F.col("session_end") >= F.col("lo") - gap) & (F.col("session_start") <= F.col("hi") + gap))
@@ -144,6 +144,7 @@ class BarStream:
                 .select(*view.schema.fieldNames()))
         view.replace(fresh.select(*view.schema.fieldNames()).unionByName(kept), bucket)
         ranges.unpersist()
+        touched.unpersist()
 
     def _late_bars(self, batch: DataFrame, batch_id: int) -> None:
         """Per download in this batch: rows on time or behind the watermark.

@@ -134,3 +134,17 @@ def test_sessions_can_span_midnight(spark):
                                "stock_symbol string, timestamp timestamp, close double, volume bigint")
     got = [tuple(r) for r in running.activity_sessions(df).orderBy("session_start").collect()]
     assert got == [("X", rows[0], rows[3], 4, 4), ("X", rows[4], rows[5], 2, 2), ("X", rows[6], rows[6], 1, 1)]
+
+
+def test_sessions_read_the_bars_once_and_skip_missing_keys(spark):
+    import datetime as dt
+
+    at = lambda day, minute: dt.datetime(2024, 1, day, 10, minute)
+    # Repeated minutes count; bars without a symbol or a minute are in no session.
+    rows = [("X", at(1, 0), 1), ("X", at(1, 0), None), ("X", at(1, 30), 2), ("X", None, 5), (None, at(1, 0), 5), ("Y", at(2, 0), None)]
+    df = spark.createDataFrame(rows, "stock_symbol string, timestamp timestamp, volume bigint")
+    found = running.activity_sessions(df)
+    assert set(map(tuple, found.collect())) == {("X", at(1, 0), at(1, 30), 3, 3), ("Y", at(2, 0), at(2, 0), 1, 0)}
+    assert running.activity_sessions(df.limit(0)).isEmpty()
+    plan = running.activity_sessions(df)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Scan") == 1
